@@ -298,11 +298,10 @@ def filter_source(spark: SparkSession, tables_dir: str, source: str = "air_curre
 def quarantine_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined landed rows with their reason, written apart from the
     usable documents; returns the quarantined rows read back."""
-    landed = _landed(spark, tables_dir)
-    root = work_folder(spark, "quarantine")
-    monitoring.quarantine_documents(landed).write.mode("overwrite").parquet(f"{root}/quarantined")
-    monitoring.usable_documents(landed).write.mode("overwrite").partitionBy("source").parquet(f"{root}/usable")
-    return spark.read.parquet(f"{root}/quarantined")
+    folder = work_folder(spark, "quarantine")
+    monitoring.write_quarantine(_landed(spark, tables_dir), folder)
+    quarantined = spark.read.parquet(f"{folder}/verdict=quarantined")
+    return quarantined.select("source", "run_stamp", "location_id", "start_date", "reason")
 
 
 # Landing and warehouse -------------------------------------------------------

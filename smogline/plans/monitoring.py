@@ -176,7 +176,9 @@ def json_field(landed: DataFrame) -> DataFrame:
         parsed(F.col("body"), ENVELOPE).alias("env"),
         F.from_json(F.col("body"), "map<string,variant>").alias("_top"),
     )
-    docs = distinct_requests(docs.where(readable(F.col("env"))))
+    # Deduplicate first: a filter on the parse result placed before the
+    # aggregate would be pushed below the parse and evaluate it twice.
+    docs = distinct_requests(docs).where(readable(F.col("env")))
     blocks = F.array_sort(
         F.filter(F.map_keys("_top"), lambda k: F.schema_of_variant(F.col("_top")[k]).startswith("OBJECT"))
     )
@@ -255,41 +257,53 @@ def _reason(source: str, doc: Column, block: str) -> Column:
     return reason
 
 
+def _doc_column(name: str) -> str:
+    return f"_doc_{name}"
+
+
+def with_quarantine_reason(rows: DataFrame) -> DataFrame:
+    """Rows (with ``source``, ``status`` and ``body``) plus ``reason``: the
+    first reason the row cannot be used by its feed's reader, null when it
+    is usable.
+
+    Each body is parsed once, with the schema of its own source, into a
+    column of its own; the checks then read that column.  A single scan
+    serves every source."""
+    source, status, body = F.col("source"), F.col("status"), F.col("body")
+    docs = [F.when(source == name, parsed(body, schema)).alias(_doc_column(name))
+            for name, (schema, _) in SOURCE_SCHEMAS.items()]
+    staged = rows.select("*", *docs)
+    reason = F.when(status.isNull() | (status != 200) | body.isNull(), F.lit("failed"))
+    for name, (_, block) in SOURCE_SCHEMAS.items():
+        doc = F.col(_doc_column(name))
+        reason = reason.when(
+            source == name,
+            F.when(~F.coalesce(readable(doc), F.lit(False)), F.lit("unreadable")).otherwise(_reason(name, doc, block)),
+        )
+    reason = reason.otherwise(F.when(~is_valid_json(body), F.lit("unreadable")))
+    return staged.select(*rows.columns, reason.alias("reason"))
+
+
+def classified_documents(landed: DataFrame) -> DataFrame:
+    """Landed rows with ``reason`` (null for usable rows), one per request."""
+    return distinct_requests(with_quarantine_reason(landed))
+
+
 def quarantine_documents(landed: DataFrame) -> DataFrame:
     """Landed requests that no feed reader can use, with the first reason:
     failed, unreadable, no_block, no_time, ragged or no_variable.
 
     Each source is checked against the block of its feed definition."""
-    parts = []
-    for source, (schema, block) in SOURCE_SCHEMAS.items():
-        rows = of_source(landed, source).select(
-            *REQUEST_KEY, "status", "body"
-        )
-        doc = parsed(F.col("body"), schema)
-        staged = rows.select(
-            *REQUEST_KEY,
-            F.when(
-                F.col("status").isNull() | (F.col("status") != 200) | F.col("body").isNull(), F.lit("failed")
-            )
-            .when(~F.coalesce(readable(doc), F.lit(False)), F.lit("unreadable"))
-            .otherwise(_reason(source, doc, block))
-            .alias("reason"),
-        )
-        parts.append(staged)
-    known = list(SOURCE_SCHEMAS)
-    other = landed.where(~F.col("source").isin(known)).select(
-        *REQUEST_KEY,
-        F.when(F.col("status").isNull() | (F.col("status") != 200) | F.col("body").isNull(), F.lit("failed"))
-        .when(~is_valid_json(F.col("body")), F.lit("unreadable"))
-        .alias("reason"),
-    )
-    out = other
-    for p in parts:
-        out = out.unionByName(p)
-    return distinct_requests(out.where(F.col("reason").isNotNull()))
+    rows = with_quarantine_reason(landed.select(*REQUEST_KEY, "status", "body")).select(*REQUEST_KEY, "reason")
+    # Filtering after the deduplicating aggregate keeps the optimizer from
+    # copying the parsing expressions below it into the filter.
+    return distinct_requests(rows).where(F.col("reason").isNotNull())
 
 
-def usable_documents(landed: DataFrame) -> DataFrame:
-    """Landed rows that pass every quarantine check, bodies kept."""
-    bad = quarantine_documents(landed).select(*REQUEST_KEY)
-    return distinct_requests(landed).join(bad, on=REQUEST_KEY, how="left_anti")
+def write_quarantine(landed: DataFrame, folder: str) -> None:
+    """Write usable documents and quarantined rows (with their reason) apart,
+    in one pass: ``<folder>/verdict=usable`` and ``<folder>/verdict=quarantined``."""
+    classified = classified_documents(landed).withColumn(
+        "verdict", F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantined"))
+    )
+    classified.write.mode("overwrite").partitionBy("verdict").parquet(folder)

@@ -56,8 +56,12 @@ def parsed(body: Column, schema: T.StructType) -> Column:
 
 
 def readable(doc: Column) -> Column:
-    """True when a parsed body was a valid JSON object."""
-    return doc.isNotNull() & doc[CORRUPT].isNull()
+    """True when a parsed body was a valid JSON object.
+
+    ``doc`` appears once in the expression (the lambda reads it through its
+    variable), so a parse passed in directly is evaluated once, not once per
+    condition."""
+    return F.exists(F.array(doc), lambda d: d.isNotNull() & d[CORRUPT].isNull())
 
 
 def is_valid_json(body: Column) -> Column:
