@@ -392,13 +392,28 @@ def request_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.select("location_id", "source", "url")
 
 
+def latest_backfill_time(landed: DataFrame) -> dt.datetime:
+    """Run time of the latest history backfill in the landed data (now, if
+    there is none): one aggregated value read by the driver, as epoch
+    microseconds so that no time zone applies."""
+    from smogline.functions.times import run_time as stamp_time
+
+    micros = landed.where(F.col("source").isin("air_history", "weather_history")).agg(
+        F.max(F.unix_micros(stamp_time(F.col("run_stamp")))).alias("t")
+    ).collect()[0]["t"]
+    if micros is None:
+        return dt.datetime.now(dt.timezone.utc)
+    return dt.datetime.fromtimestamp(micros / 1_000_000, tz=dt.timezone.utc)
+
+
 def backfill_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History chunks of a backfill planned now that still lack a response."""
+    """History chunks of the latest planned backfill that still lack a
+    successful response from any run."""
     from smogline.plans.extract import backfill_resume as resume
 
-    run_time = dt.datetime.now(dt.timezone.utc)
-    return resume(_landed(spark, tables_dir), read_table(spark, tables_dir, "locations"),
-                  read_table(spark, tables_dir, "feeds"), run_time)
+    landed = _landed(spark, tables_dir)
+    run_time = latest_backfill_time(landed)
+    return resume(landed, read_table(spark, tables_dir, "locations"), read_table(spark, tables_dir, "feeds"), run_time)
 
 
 # Analytics ----------------------------------------------------------------

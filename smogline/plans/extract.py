@@ -80,7 +80,10 @@ def backfill_resume(landed: DataFrame, locations: DataFrame, feeds: DataFrame, r
     """History chunks planned for ``run_time`` that have no successful landed
     response from any run, with the number of landed attempts for each."""
     plan = request_plan(locations, feeds, "history", run_time).select(*CHUNK)
-    attempts = landed.select(
+    # Only landed rows of planned chunks are classified (and their bodies
+    # checked); the plan is small and joins by broadcast at runtime.
+    relevant = landed.join(plan, on=CHUNK, how="left_semi")
+    attempts = relevant.select(
         "source", "run_stamp", *CHUNK, outcome(F.col("status"), F.col("body")).alias("outcome")
     ).dropDuplicates(["source", "run_stamp", "location_id", "start_date"])
     per_chunk = attempts.groupBy(*CHUNK).agg(
