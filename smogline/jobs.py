@@ -142,7 +142,7 @@ def air_daily_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily air means joined to the latest weather backfill's day rows."""
     landed = _landed(spark, tables_dir)
-    return history.daily_inner_join(history.air_daily_mean(landed), history.latest_weather_rows(landed))
+    return history.daily_inner_join(history.air_daily_mean(landed), history.latest_run_weather_days(landed))
 
 
 def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location: weather days, air days and days in common."""
     landed = _landed(spark, tables_dir)
     air_days = history.air_daily_mean(landed)
-    weather_days = history.latest_weather_rows(landed)
+    weather_days = history.latest_run_weather_days(landed)
     return history.stage_counts(air_days, weather_days, history.daily_inner_join(air_days, weather_days))
 
 

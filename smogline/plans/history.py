@@ -86,6 +86,15 @@ def latest_weather_rows(landed: DataFrame) -> DataFrame:
     return weather_history_rows(docs).select("location_id", "date", *WEATHER_VALUES)
 
 
+def latest_run_weather_days(landed: DataFrame) -> DataFrame:
+    """Day rows of all readable weather history documents (strictly checked),
+    restricted per location to its greatest run stamp among them."""
+    from smogline.plans.readings import weather_daily_rows
+
+    rows = weather_daily_rows(landed)
+    return latest_runs(rows, ["location_id"]).select("location_id", "date", *WEATHER_VALUES)
+
+
 def daily_inner_join(air_days: DataFrame, weather_days: DataFrame) -> DataFrame:
     """Daily air means joined to weather day rows on location and date; a day
     on one side only is dropped, a repeated weather date repeats the day."""

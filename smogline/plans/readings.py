@@ -21,8 +21,7 @@ from smogline.schemas import (
     WEATHER_DAILY_NAMES,
     WEATHER_HISTORY_NAMES,
 )
-from smogline.schemas import SOURCE_SCHEMAS
-from smogline.sources.landed import answered, distinct_requests, documents, of_source, parsed, readable
+from smogline.sources.landed import documents
 
 
 def whole(col: Column) -> Column:
@@ -98,14 +97,10 @@ def station_pollutants_long(landed: DataFrame) -> DataFrame:
 
 
 def station_forecast_rows(landed: DataFrame) -> DataFrame:
-    """Daily forecast rows of the latest station document of each location."""
-    rows = answered(of_source(landed, "station")).select("source", "run_stamp", "location_id", "start_date", "body")
-    latest = distinct_requests(latest_runs(rows, ["location_id"]))
-    docs = latest.select("location_id", parsed(F.col("body"), SOURCE_SCHEMAS["station"][0]).alias("doc"))
-    # Unreadable documents have no forecast; nulling them (rather than
-    # filtering) keeps the parse from being repeated in a pushed-down filter.
-    forecasts = F.when(readable(F.col("doc")), F.col("doc.data.forecast.daily"))
-    per_pollutant = docs.select("location_id", F.explode(forecasts).alias("pollutant", "_days"))
+    """Daily forecast rows of the latest readable station document of each
+    location."""
+    docs = latest_runs(documents(landed, "station"), ["location_id"])
+    per_pollutant = docs.select("location_id", F.explode(F.col("doc.data.forecast.daily")).alias("pollutant", "_days"))
     return per_pollutant.select("location_id", "pollutant", F.explode("_days").alias("_d")).select(
         "location_id",
         "pollutant",
