@@ -83,6 +83,11 @@ def run_day(stamp: Column) -> Column:
     )
 
 
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of an instant (session independent)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since the epoch of an instant (session independent)."""
     return F.unix_micros(ts)

@@ -461,3 +461,20 @@ def approx_busiest_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pm25_weather_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of daily pm2_5 from weather, with held-out days flagged."""
     return model.pm25_weather_model(history_rows(spark, tables_dir))
+
+
+# Further reports -----------------------------------------------------------
+
+def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and UTC hour of run: requests and landing delays."""
+    return monitoring.feed_latency(_landed(spark, tables_dir))
+
+
+def weather_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-backfill air days without a weather row, to fetch again."""
+    return history.weather_gap_days(_landed(spark, tables_dir))
+
+
+def station_index_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly station index per location and index key."""
+    return readings.station_index_trend(_landed(spark, tables_dir))

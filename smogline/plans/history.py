@@ -209,3 +209,12 @@ def hourly_gaps(hourly: DataFrame) -> DataFrame:
         end.alias("gap_end"),
         (F.floor(F.timestamp_diff("SECOND", start, end) / 3600) + 1).cast("long").alias("missing_hours"),
     )
+
+
+def weather_gap_days(landed: DataFrame) -> DataFrame:
+    """Days of the latest air backfill that have no weather row in the latest
+    weather backfill of their location: the days the daily history loses,
+    to be fetched again."""
+    air_days = air_daily_mean(landed).select("location_id", "date")
+    weather_days = latest_run_weather_days(landed).select("location_id", "date")
+    return air_days.join(weather_days, on=["location_id", "date"], how="left_anti")

@@ -306,3 +306,24 @@ def write_quarantine(landed: DataFrame, folder: str) -> None:
         "verdict", F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantined"))
     )
     classified.write.mode("overwrite").partitionBy("verdict").parquet(folder)
+
+
+def feed_latency(landed: DataFrame) -> DataFrame:
+    """Per source and UTC hour of run: requests, mean and worst delay between
+    run start and landing, and rows over an hour late; for scheduling runs
+    where the services answer quickly."""
+    rows = distinct_requests(landed.select(*REQUEST_KEY, "landed_at"))
+    delay = F.floor(
+        (F.unix_micros(F.col("landed_at")) - F.unix_micros(times.run_time(F.col("run_stamp")))) / F.lit(1_000_000)
+    ).cast("long")
+    staged = rows.select(
+        "source",
+        F.when(times.run_time(F.col("run_stamp")).isNotNull(), F.substring("run_stamp", 12, 2).cast("int")).alias("run_hour"),
+        delay.alias("delay"),
+    ).where(F.col("run_hour").isNotNull())
+    return staged.groupBy("source", "run_hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.avg("delay").alias("mean_delay_s"),
+        F.max("delay").alias("max_delay_s"),
+        _count(F.col("delay") > 3600).alias("late_rows"),
+    )

@@ -157,3 +157,16 @@ def weather_history_rows(docs: DataFrame) -> DataFrame:
         F.col("time_text").try_cast("date").alias("date"),
         *[n for n, _ in WEATHER_HISTORY_NAMES],
     )
+
+
+def station_index_trend(landed: DataFrame) -> DataFrame:
+    """Per location, UTC month and index key of the station documents:
+    readings, mean and highest index value (nulls and NaN skipped).  Station
+    values are index points and stay apart from concentrations."""
+    rows = station_pollutants_long(landed)
+    value = F.nanvl(F.col("value"), F.lit(None).cast("double"))
+    month = F.trunc(times.utc_date(F.col("timestamp")), "month")
+    staged = rows.select("location_id", "name", value.alias("value"), month.alias("month"))
+    return staged.where(F.col("month").isNotNull()).groupBy("location_id", "month", "name").agg(
+        F.count("value").alias("readings"), F.avg("value").alias("mean_index"), F.max("value").alias("max_index")
+    )
