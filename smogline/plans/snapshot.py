@@ -2,9 +2,9 @@
 
 The snapshot pairs, per location, the latest current air document with the
 latest current weather document when their reading times lie within six
-hours.  Documents are selected by run stamp from keys and raw bodies (one
-partially aggregated candidate per location and partition), and only the
-selected bodies are parsed, so a broken latest document fails the job.
+hours.  The greatest run stamp per location is found from keys alone, the
+documents of that stamp are kept with a semi-join, and only those selected
+bodies are parsed, so a broken latest document fails the job.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from smogline.functions import times
 from smogline.operators.asof import asof_nearest
-from smogline.operators.latest import latest_row
+from smogline.operators.latest import latest_row, latest_runs
 from smogline.plans.readings import (
     air_columns,
     air_snapshot,
@@ -34,7 +34,10 @@ def latest_documents(landed: DataFrame, source: str) -> DataFrame:
 
     Columns: ``location_id``, ``run_stamp``, ``doc``, ``readable``."""
     rows = answered(of_source(landed, source)).select("location_id", "run_stamp", "start_date", "body")
-    best = latest_row(rows, ["location_id"], ["run_stamp"], ["start_date", "body"])
+    # The greatest stamp comes from keys alone; only the documents of that
+    # stamp (one per location, or a few on ties) reach the tie-break, so no
+    # body is sorted or shuffled before selection.
+    best = latest_row(latest_runs(rows, ["location_id"]), ["location_id"], ["run_stamp"], ["start_date", "body"])
     schema = SOURCE_SCHEMAS[source][0]
     return best.select(
         "location_id", "run_stamp", parsed(F.col("body"), schema).alias("doc")
