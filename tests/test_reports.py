@@ -89,3 +89,26 @@ def test_line_reader_and_reload(spark):
     rows = clean_files.reload_records(clean_lines(spark, FILES)).collect()
     got = {(r["location_id"], r["city"], r["aqi"], r["aqi_eu"], str(r["timestamp"])) for r in rows}
     assert got == {(None, "Paris", 29, None, "2025-01-01 10:00:00"), (1, None, None, 21, "2025-01-01 10:00:00")}
+
+
+def test_scan_raw_needs_the_source_and_counts_unreadable(spark):
+    import pytest
+
+    rows = [{"source": "air_current", "location_id": 1, "body": air_current("2024-01-01T10:00")},
+            {"source": "air_current", "location_id": 2, "body": "{\"latitude\": 1"},
+            {"source": "air_current_v2", "location_id": 3, "body": air_current("2024-01-01T10:00")}]
+    scan = monitoring.scan_raw(landed(spark, rows), "air_current")
+    assert [r["location_id"] for r in scan.documents.collect()] == [1]
+    assert scan.documents.first()["file_name"] == "air_current_2024-01-01_10-00.json"
+    assert scan.unreadable.first()["unreadable"] == 1
+    with pytest.raises(FileNotFoundError):
+        monitoring.scan_raw(landed(spark, rows), "air")
+
+
+def test_source_match_is_exact(spark):
+    from smogline.sources.landed import of_source
+
+    rows = [{"source": "air_current"}, {"source": "air_history"}, {"source": "Air_current"}, {"source": "air_current"}]
+    frame = landed(spark, rows)
+    assert of_source(frame, "air").count() == 0
+    assert of_source(frame, "air_current").count() == 2
