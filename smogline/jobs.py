@@ -375,13 +375,13 @@ def etl_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Extract planning -----------------------------------------------------------
 
-def _run_date(spark: SparkSession, tables_dir: str) -> dt.date:
+def _today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
 def request_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dated feed, the range of today's requests."""
-    return window_of(read_table(spark, tables_dir, "feeds"), _run_date(spark, tables_dir))
+    return window_of(read_table(spark, tables_dir, "feeds"), _today())
 
 
 def request_url(spark: SparkSession, tables_dir: str) -> DataFrame:
