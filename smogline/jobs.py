@@ -10,6 +10,7 @@ and return what they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from smogline.sources.landed import of_source, read_table
 from smogline.sources.landing import land, read_landing
 
 
+LOG = logging.getLogger("smogline")
+
+
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_adaptive_defaults(spark)
     return read_table(spark, tables_dir, "landed")
@@ -152,9 +156,14 @@ def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily history product written as JSON lines under its name and a
-    run stamp, read back from the written files."""
-    rows = history_rows(spark, tables_dir)
-    return _written(spark, rows, "history", HISTORY_SCHEMA)
+    run stamp, read back from the written files.  The weather days, air days
+    and days in common are observed during the write and logged."""
+    rows, observations = history.observed_history(_landed(spark, tables_dir))
+    written = _written(spark, rows, "history", HISTORY_SCHEMA)
+    counts = {name: obs.get.get("rows") for name, obs in observations.items()}
+    LOG.info("daily history: %s weather days, %s air days, %s days in common",
+             counts["weather_days"], counts["air_days"], counts["common_days"])
+    return written
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

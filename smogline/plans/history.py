@@ -108,6 +108,22 @@ def history_transform(landed: DataFrame) -> DataFrame:
     return daily_inner_join(air_daily_mean(landed), latest_weather_rows(landed))
 
 
+def observed_history(landed: DataFrame):
+    """The daily history with its stage counts observed while it runs.
+
+    Returns the rows and a dict of ``Observation`` objects (``air_days``,
+    ``weather_days``, ``common_days``); their values are filled by whatever
+    action first runs the rows (for example the write of the clean files),
+    without any extra job."""
+    from pyspark.sql import Observation
+
+    observations = {name: Observation(name) for name in ("air_days", "weather_days", "common_days")}
+    air = air_daily_mean(landed).observe(observations["air_days"], F.count(F.lit(1)).alias("rows"))
+    weather = latest_weather_rows(landed).observe(observations["weather_days"], F.count(F.lit(1)).alias("rows"))
+    rows = daily_inner_join(air, weather).observe(observations["common_days"], F.count(F.lit(1)).alias("rows"))
+    return rows, observations
+
+
 def stage_counts(air_days: DataFrame, weather_days: DataFrame, history: DataFrame) -> DataFrame:
     """Per location, weather day rows, air days and days in common."""
 
