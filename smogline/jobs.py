@@ -403,7 +403,7 @@ def request_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_backfill_time(landed: DataFrame) -> dt.datetime:
     """Run time of the latest history backfill in the landed data (now, if
-    there is none): one aggregated value read by the driver, as epoch
+    there is none): one aggregated value read by Spark's driver, as epoch
     microseconds so that no time zone applies."""
     from smogline.functions.times import run_time as stamp_time
 

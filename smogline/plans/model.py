@@ -4,7 +4,7 @@ A linear model over the daily history: weather of the day (maximum and
 minimum temperature, precipitation), the season (month as sine and cosine)
 and the location (one-hot), trained with Spark ML on a deterministic split of
 the days, so that held-out accuracy can be measured on days the model never
-saw.  Training is distributed; no rows pass through the driver.
+saw.  Training is distributed; no rows pass through Spark's driver.
 """
 
 from __future__ import annotations

@@ -1,5 +1,5 @@
-"""Each query that has reference SQL beside its code returns what the SQL
-returns on the same tables (DuckDB)."""
+"""Each query that has a SQL statement beside its code returns what the
+statement returns on the same tables (DuckDB)."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ QUERIES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, tables):
+def test_matches_its_sql(spark, name, tables):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     if not os.path.isdir(tables_dir):
         tables_dir = os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), tables)
