@@ -45,10 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors"
         )
-    folder = tempfile.mkdtemp(prefix="smogline-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    # spark.checkpoint.dir cannot change in a running session; the
+    # context's checkpoint folder is set instead and read back from there.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="smogline-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

@@ -24,7 +24,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         folder = tempfile.mkdtemp(prefix="smogline-tests-")
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
