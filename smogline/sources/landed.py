@@ -37,14 +37,6 @@ def answered(landed: DataFrame) -> DataFrame:
     return landed.where((F.col("status") == 200) & F.col("body").isNotNull())
 
 
-def failed(landed: DataFrame) -> Column:
-    """Attempts that returned no usable response: no status, a status other
-    than 200, or no body."""
-    return (
-        F.col("status").isNull() | (F.col("status") != 200) | F.col("body").isNull()
-    )
-
-
 def distinct_requests(df: DataFrame) -> DataFrame:
     """One row per landed request; repeated landings of a response count once."""
     return df.dropDuplicates(REQUEST_KEY)
