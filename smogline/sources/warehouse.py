@@ -6,6 +6,7 @@ unknown column fails before anything is written) and never remove
 duplicates.  Merges and rewrites compute the new contents, cut their lineage
 with ``checkpoint()`` into the shared checkpoint folder, and then overwrite
 the table, so the table is never read and overwritten by the same plan.
+A catalog table can be appended to by name with the same alignment.
 """
 
 from __future__ import annotations
@@ -92,3 +93,11 @@ def dedupe(spark: SparkSession, table_path: str, schema: T.StructType = WAREHOUS
     """Rewrite the table without exact repeats."""
     table = read_warehouse(spark, table_path, schema)
     _replace(spark, table.distinct(), table_path)
+
+
+def append_to_catalog_table(batch: DataFrame, table_name: str) -> None:
+    """Append a batch to a catalog table by name, aligned to its columns as
+    in ``append``; an unknown column fails before anything is written."""
+    spark = batch.sparkSession
+    target = spark.table(table_name).schema
+    aligned(batch, target).write.mode("append").saveAsTable(table_name)
