@@ -487,3 +487,15 @@ def weather_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_index_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly station index per location and index key."""
     return readings.station_index_trend(_landed(spark, tables_dir))
+
+
+def exceedance_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and day, hours with pm2_5 above 15 µg/m³."""
+    return analytics.exceedance_hours(history.air_hourly_rows(_landed(spark, tables_dir)))
+
+
+def run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per backfill run and location: planned, landed and usable chunks."""
+    from smogline.plans.extract import run_completeness as completeness
+
+    return completeness(_landed(spark, tables_dir), read_table(spark, tables_dir, "feeds"))

@@ -109,3 +109,15 @@ def busiest_locations(landed: DataFrame, k: int = 10) -> DataFrame:
     distributed take-ordered; exact counts satisfy any approximation bound."""
     counts = landed.groupBy("location_id").agg(F.count(F.lit(1)).alias("rows"))
     return counts.orderBy(F.col("rows").desc(), F.col("location_id").asc()).limit(k)
+
+
+def exceedance_hours(hourly: DataFrame, limit: float = DEFAULT_LIMIT) -> DataFrame:
+    """Per location and local day of the latest air backfill: hourly
+    readings, readings with pm2_5 (not null, not NaN) and those strictly
+    above ``limit``, so short episodes hidden by a daily mean show."""
+    value = F.nanvl(F.col("pm2_5"), F.lit(None).cast("double"))
+    return hourly.where(F.col("date").isNotNull()).groupBy("location_id", "date").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count(value).alias("measured_hours"),
+        F.count(F.when(value > F.lit(limit), 1)).alias("exceedance_hours"),
+    )

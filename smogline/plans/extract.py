@@ -141,3 +141,29 @@ def _exists(spark, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def run_completeness(landed: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per history source, location and run: chunks the run had to request
+    (2024-01-01 to the run's UTC date in chunks of the feed's size), chunks
+    it landed, chunks landed with a usable response, and whether it is
+    complete; runs that stopped part-way show here."""
+    from smogline.functions.times import run_day
+    from smogline.sources.fetch import HISTORY_START
+
+    history_feeds = feeds.where(F.col("range_kind") == "history").select("source", "chunk_days")
+    rows = landed.join(history_feeds.select("source"), "source", "left_semi").select(
+        "source", "run_stamp", "location_id", "start_date",
+        (outcome(F.col("status"), F.col("body")) == OUTCOME_OK).alias("ok"),
+    )
+    per_chunk = rows.groupBy("source", "run_stamp", "location_id", "start_date").agg(F.max("ok").alias("ok"))
+    per_run = per_chunk.groupBy("source", "run_stamp", "location_id").agg(
+        F.count(F.lit(1)).alias("landed_chunks"),
+        F.count(F.when(F.col("ok"), 1)).alias("usable_chunks"),
+    )
+    days = F.datediff(run_day(F.col("run_stamp")), F.lit(HISTORY_START)) + 1
+    planned = F.ceil(days / F.col("chunk_days")).cast("long")
+    out = per_run.join(history_feeds, "source", "inner").select(
+        "source", "location_id", "run_stamp", planned.alias("planned_chunks"), "landed_chunks", "usable_chunks",
+    )
+    return out.withColumn("complete", F.col("usable_chunks") >= F.col("planned_chunks"))
