@@ -61,6 +61,14 @@ def is_valid_json(body: Column) -> Column:
     return F.coalesce(readable(parsed(body, T.StructType([T.StructField(CORRUPT, T.StringType())]))), F.lit(False))
 
 
+def _is_series(schema: T.StructType) -> bool:
+    """True when the schema holds a block of parallel arrays."""
+    return any(
+        isinstance(f.dataType, T.StructType) and any(isinstance(g.dataType, T.ArrayType) for g in f.dataType.fields)
+        for f in schema.fields
+    )
+
+
 def documents(
     landed: DataFrame,
     source: str,
@@ -74,11 +82,16 @@ def documents(
     """
     schema = schema or SOURCE_SCHEMAS[source][0]
     rows = answered(of_source(landed, source))
-    # Parsing before the deduplicating shuffle means only the declared fields
-    # travel, never the raw body text.
-    out = distinct_requests(
-        rows.select(*DOCUMENT_KEYS, parsed(F.col("body"), schema).alias("doc"))
-    ).withColumn("readable", readable(F.col("doc")))
+    if _is_series(schema):
+        # Parsed arrays are larger than their text: deduplicate the raw rows,
+        # then parse each distinct document once, after the shuffle.
+        unique = distinct_requests(rows.select(*DOCUMENT_KEYS, "body"))
+        out = unique.select(*DOCUMENT_KEYS, parsed(F.col("body"), schema).alias("doc"))
+    else:
+        # A parsed point reading is smaller than its text: parse before the
+        # deduplicating shuffle so only the declared fields travel.
+        out = distinct_requests(rows.select(*DOCUMENT_KEYS, parsed(F.col("body"), schema).alias("doc")))
+    out = out.withColumn("readable", readable(F.col("doc")))
     if only_readable:
         out = out.where(F.col("readable"))
     return out
