@@ -2,7 +2,7 @@
 
 The package turns raw JSON responses of air-quality, weather and station
 feeds, landed one row per request, into typed readings and the two products
-of the pipeline:
+of the ingestion:
 
 * the **snapshot**: per location, the latest current air reading joined to the
   latest current weather reading when the two lie within six hours;

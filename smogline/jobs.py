@@ -376,7 +376,7 @@ def clean_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def etl_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily entry point on landed data: snapshot, clean files, read
     back, append to the warehouse; one status row."""
-    from smogline.plans.pipeline import run_etl
+    from smogline.plans.etl import run_etl
 
     table = _warehouse_copy(spark, tables_dir)
     return run_etl(spark, _landed(spark, tables_dir), table, work_folder(spark, "clean"), _now_stamp())

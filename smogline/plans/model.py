@@ -53,8 +53,8 @@ def pm25_weather_model(history: DataFrame, held_out_share: float = 0.2) -> DataF
     encoder = OneHotEncoder(inputCols=["location_index"], outputCols=["location_vec"], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES + ["location_vec"], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="pm2_5", regParam=0.01, elasticNetParam=0.0)
-    pipeline = Pipeline(stages=[indexer, encoder, assembler, regression])
-    fitted = pipeline.fit(rows.where(~F.col("held_out")))
+    estimator = Pipeline(stages=[indexer, encoder, assembler, regression])
+    fitted = estimator.fit(rows.where(~F.col("held_out")))
     scored = fitted.transform(rows)
     return scored.select("location_id", "date", "pm2_5", "prediction", "held_out")
 
