@@ -499,3 +499,9 @@ def run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     from smogline.plans.extract import run_completeness as completeness
 
     return completeness(_landed(spark, tables_dir), read_table(spark, tables_dir, "feeds"))
+
+
+def location_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per active location and feed, the latest usable run and its age."""
+    return monitoring.location_freshness(read_table(spark, tables_dir, "locations"), _landed(spark, tables_dir),
+                                         read_table(spark, tables_dir, "feeds"))

@@ -327,3 +327,28 @@ def feed_latency(landed: DataFrame) -> DataFrame:
         F.max("delay").alias("max_delay_s"),
         _count(F.col("delay") > 3600).alias("late_rows"),
     )
+
+
+def location_freshness(locations: DataFrame, landed: DataFrame, feeds: DataFrame, as_of=None) -> DataFrame:
+    """Per active location and feed: the latest run stamp with a usable
+    document (status 200, valid JSON) and its age in hours at ``as_of``.
+
+    ``as_of`` (an aware datetime) defaults to the latest landing in the
+    data, so the report is reproducible; a location that never delivered a feed has no stamp and no
+    age.  Feed definitions are a handful of rows, paired with locations by
+    exploding a literal (see ``smogline.sources.fetch.feed_literals``)."""
+    from smogline.sources.fetch import feed_literals
+
+    usable = classified_requests(landed).where(F.col("outcome") == OUTCOME_OK)
+    latest = usable.groupBy("location_id", "source").agg(F.max("run_stamp").alias("last_usable_stamp"))
+    pairs = locations.where(F.col("active")).select(
+        "location_id", F.explode(feed_literals(feeds)).alias("_feed")
+    ).select("location_id", F.col("_feed.source").alias("source"))
+    if as_of is None:
+        # One aggregated value, read as epoch microseconds (no time zone).
+        as_of_us = landed.agg(F.max(F.unix_micros("landed_at"))).collect()[0][0]
+    else:
+        as_of_us = int(as_of.timestamp() * 1_000_000)
+    joined = pairs.join(latest, ["location_id", "source"], "left")
+    age = (F.lit(as_of_us) - F.unix_micros(times.run_time(F.col("last_usable_stamp")))) / F.lit(3_600_000_000)
+    return joined.select("location_id", "source", "last_usable_stamp", age.alias("age_hours"))

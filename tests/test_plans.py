@@ -19,7 +19,8 @@ def plan_of(df) -> str:
 @pytest.mark.parametrize("name", [
     "air_snapshot", "air_hourly_rows", "history_rows", "snapshot_rows", "asof_nearest", "run_health",
     "failed_requests", "hourly_latest_per_hour", "json_field", "station_forecast_rows", "hourly_gaps",
-    "location_ranking", "silent_locations", "backfill_resume", "request_url",
+    "location_ranking", "silent_locations", "backfill_resume", "request_url", "location_freshness",
+    "run_completeness", "weather_gap_days", "quarantine_documents",
 ])
 def test_no_python_and_no_pairs(spark, sf0001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf0001))
