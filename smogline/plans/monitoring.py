@@ -102,12 +102,15 @@ def failed_requests(landed: DataFrame) -> DataFrame:
 def duplicate_landings(landed: DataFrame) -> DataFrame:
     """Requests landed more than once, and whether all copies are identical
     in every column (nulls equal)."""
-    variants = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = variants.groupBy(*REQUEST_KEY).agg(
-        F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).alias("_variants")
-    )
-    return per_key.where(F.col("copies") > 1).select(
-        *REQUEST_KEY, "copies", (F.col("_variants") == 1).alias("identical")
+    # Repeated keys are found from keys alone; only the rows of those keys
+    # (a small set, broadcast at runtime) are compared column by column, so
+    # bodies of requests landed once never enter a shuffle.
+    repeated = landed.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    rows = landed.join(repeated.select(*REQUEST_KEY), on=REQUEST_KEY, how="left_semi")
+    variants = rows.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = variants.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("_variants"))
+    return repeated.join(per_key, on=REQUEST_KEY, how="inner").select(
+        *REQUEST_KEY, F.col("copies").cast("long").alias("copies"), (F.col("_variants") == 1).alias("identical")
     )
 
 

@@ -31,10 +31,13 @@ LANDED_SCHEMA = T.StructType(
 
 def land(batch: DataFrame, landing_dir: str) -> None:
     """Store a batch of responses, replacing the partitions it touches."""
-    rows = batch.select(*LANDED_COLUMNS).distinct()
+    # One shuffle: partitioning by (source, run, location) already clusters
+    # identical rows together, so the distinct adds no second exchange, and a
+    # large run spreads over many tasks (several files per partition folder)
+    # instead of landing in one.
+    rows = batch.select(*LANDED_COLUMNS).repartition("source", "run_stamp", "location_id").distinct()
     (
-        rows.repartition("source", "run_stamp")
-        .sortWithinPartitions("location_id", "start_date")
+        rows.sortWithinPartitions("source", "run_stamp", "location_id", "start_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "run_stamp")
