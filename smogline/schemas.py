@@ -1,6 +1,6 @@
 """Declared schemas of the feed responses and of the products.
 
-Every numeric leaf of an Open-Meteo response is read as ``double``: the
+Every numeric leaf of an air or weather service response is read as ``double``: the
 service writes whole numbers with or without a decimal point, and Spark reads
 ``21.0`` into an integer field as null.  Whole-number outputs are cast
 afterwards.  Station values are read as text and cast, because the station
