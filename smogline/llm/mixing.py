@@ -4,8 +4,8 @@ Every source gets a target share of all words.  Each of its documents is
 expected to appear ``target / size of the source`` times.  These expected
 copies are summed up in order of document size, one random offset is added, and
 a document appears once for each whole number its step crosses.  Documents of
-all sizes are thus taken evenly, and the words taken stay within about one
-document of the target.
+all sizes are thus taken evenly.  Large documents are drawn first and the
+others adjusted to what is left, which keeps the words taken near the target.
 
 The offset and the order derive from a seed and the ids, so a rerun gives the
 same mix.  Null texts have size 0; null sources form one source.  The targets
@@ -14,7 +14,7 @@ are computed on the driver from one row per source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -25,6 +25,8 @@ MAX_REPEATS = 3
 # Documents of one source and size are ranked in this many slices of their hash;
 # the ranks are the same for any number.
 SLICES = 1024
+# Documents above this share of their source's target count as large.
+LARGE_SHARE = 0.02
 
 
 def targets(sizes: list[int], weights: list[float], max_repeats: int = MAX_REPEATS) -> list[float]:
@@ -81,19 +83,32 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int
     ranked = sized.withColumn("in_slice", in_slice).join(
         before, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")) & (F.col("slice") == F.col("l"))
     ).withColumn("rank", F.col("before") + F.col("in_slice"))
-    # Decimals keep the running sum exact over any number of documents.
-    rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_repeats)))
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1_000_000)) / F.lit(1_000_000)
-
-    def crossed(rank) -> F.Column:
-        return F.floor(rank.cast("decimal(16,0)") * F.col("rate") + F.col("offset")).cast("long")
-
-    return (
-        ranked.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("plan_source")))
-        .withColumn("rate", rate.cast("decimal(20,17)"))
-        .withColumn("offset", offset.cast("decimal(7,6)"))
-        .select("id", "text_hash", "source", "size", "source_size", "target",
-                (crossed(F.col("rank")) - crossed(F.col("rank") - 1)).alias("copies"))
+    placed = ranked.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("plan_source"))).select(
+        "id", "text_hash", "source", "size", "rank", "source_size", "target",
+        (F.col("size") > LARGE_SHARE * F.col("target")).alias("large"),
+    )
+    offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1_000_000)) / F.lit(1_000_000)).cast("decimal(7,6)")
+
+    def copies(words: Column, size: Column) -> Column:
+        """Whole numbers that the running sum crosses at this row when a part
+        of the source of ``size`` words gives ``words``.  Decimals keep the
+        sum exact over any number of documents."""
+        rate = F.coalesce(F.try_divide(words, size), F.lit(0.0))
+        rate = F.greatest(F.lit(0.0), F.least(rate, F.lit(float(max_repeats)))).cast("decimal(20,17)")
+        upto, before = (F.floor((F.col("rank") - k).cast("decimal(16,0)") * rate + offset) for k in (0, 1))
+        return (upto - before).cast("long")
+
+    # A large document moves the total by much, so large ones are drawn first
+    # and the others make up what is then missing.
+    drawn = stored(placed.withColumn("copies", copies(F.col("target"), F.col("source_size"))), "mix-drawn")
+    taken = drawn.groupBy(F.col("source").alias("taken_source")).agg(
+        F.sum(F.when(F.col("large"), F.col("copies") * F.col("size")).otherwise(0)).alias("taken"),
+        F.sum(F.when(F.col("large"), 0).otherwise(F.col("size"))).alias("other_size"),
+    )
+    rest = copies(F.col("target") - F.col("taken"), F.col("other_size"))
+    return drawn.join(taken, F.col("source").eqNullSafe(F.col("taken_source"))).select(
+        "id", "text_hash", "source", "size", "source_size", "target",
+        F.when(F.col("large"), F.col("copies")).otherwise(rest).alias("copies"),
     )
 
 
