@@ -3,9 +3,10 @@
 A 64-bit fingerprint sums up the word shingles of a text.  Two fingerprints
 that differ in at most ``MAX_BITS`` bits have a common variant within half that
 distance of both.  So every fingerprint emits all its variants within half the
-distance, rows are shuffled on the variant, and all fingerprints that meet at a
-variant are linked to the smallest one there.  A variant gathers only
-fingerprints around it, so no group can exceed the number of variants.
+distance, rows are shuffled on the variant, and fingerprints that meet at a
+variant belong to one group: any two of them are within the distance.  A variant
+gathers only fingerprints around it, so no more can meet there than a
+fingerprint has variants, and no pairs are formed.
 
 Most fingerprints have no neighbour, and a lossless filter spares them the
 emission.  Of three parts of the bits, one holds at least a third of the
@@ -102,40 +103,47 @@ def _may_have_links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
-def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links between distinct fingerprints: ``a`` and the smaller ``b``.
-
-    Every two fingerprints within ``max_bits`` bits are connected, directly or
-    through the smallest one at their common variant."""
+def _roots(parents: DataFrame) -> DataFrame:
+    """Follows ``parent`` of each ``child`` to its root.  Each round doubles the
+    steps that a row has gone."""
+    while True:
+        further = parents.toDF("parent", "grandparent")
+        parents = stored(parents.join(further, "parent", "left").select(
+            "child", F.coalesce("grandparent", "parent").alias("parent"), F.col("grandparent").isNotNull().alias("moved")
+        ), "near-roots")
+        moved = not parents.where("moved").isEmpty()
+        parents = parents.select("child", "parent")
+        if not moved:
+            return parents
+
+
+def linked_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Groups of distinct fingerprints connected by links of at most
+    ``max_bits`` bits: ``fingerprint`` and ``group``, for those that may have a
+    link.
+
+    In each round every group joins the smallest group that it meets at any
+    variant.  That is one row per group, however many members meet, and at
+    least halves the number of groups that still have a neighbour."""
     flips = _flips(range(BITS), max_bits // 2)
-    variants = stored(_may_have_links(prints, max_bits), "near-candidates").select(
-        F.col("fingerprint").alias("a"), F.explode(F.lit(flips)).alias("flip")
-    ).select("a", F.col("a").bitwiseXOR(F.col("flip")).alias("variant"))
-    met = variants.select("a", F.min("a").over(Window.partitionBy("variant")).alias("b"))
-    return met.where(F.col("a") != F.col("b")).distinct().where(
-        F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    )
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of ``edges`` (``a``, ``b``): ``node``, ``component``.
-
-    Each round gives every node the smallest component among its neighbours'
-    and then follows components to their own, which halves long chains."""
-    both = stored(edges.union(edges.select("b", "a")).distinct().toDF("node", "other"), "near-links")
-    labels = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "near-components")
+    groups = stored(_may_have_links(prints, max_bits), "near-candidates").withColumn("group", F.col("fingerprint"))
     while True:
-        near = both.join(labels.toDF("other", "theirs"), "other").groupBy("node").agg(F.min("theirs").alias("theirs"))
-        lower = labels.join(near, "node").select(
-            "node", F.col("component").alias("before"), F.least("component", "theirs").alias("component")
+        variants = groups.select("fingerprint", "group", F.explode(F.lit(flips)).alias("flip")).select(
+            "group", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant")
         )
-        jumped = lower.join(labels.toDF("component", "further"), "component").select(
-            "node", F.least("component", "further").alias("component"), "before"
+        met = variants.withColumn("smallest", F.min("group").over(Window.partitionBy("variant")))
+        parents = stored(
+            met.where(F.col("group") != F.col("smallest")).groupBy(F.col("group").alias("child"))
+            .agg(F.min("smallest").alias("parent")),
+            "near-parents",
+        )
+        if parents.isEmpty():
+            return groups
+        groups = stored(
+            groups.join(_roots(parents), F.col("group") == F.col("child"), "left")
+            .select("fingerprint", F.coalesce("parent", "group").alias("group")),
+            "near-groups",
         )
-        jumped = stored(jumped, "near-components")
-        labels = jumped.select("node", "component")
-        if jumped.where(F.col("component") != F.col("before")).isEmpty():
-            return labels
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -143,15 +151,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     group) for every row of ``docs`` (``id``, ``text``)."""
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     first = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    grouped = components(links(first.select("fingerprint"), max_bits))
-    named = first.join(grouped, first["fingerprint"] == grouped["node"], "left").select(
-        first["fingerprint"], "first_id", "component"
-    )
-    smallest = named.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first_id").alias("smallest_id"))
-    group_ids = named.join(smallest, "component", "left").select(
-        "fingerprint", F.coalesce("smallest_id", "first_id").alias("component_id")
+    groups = linked_groups(first.select("fingerprint"), max_bits)
+    grouped = first.join(groups, "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("group", "fingerprint").alias("group")
     )
-    return prints.join(group_ids, "fingerprint").select("id", "fingerprint", "component_id")
+    smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    named = grouped.join(smallest, "group").select("fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
