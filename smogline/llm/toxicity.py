@@ -137,7 +137,8 @@ def learn_insults(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         F.approx_count_distinct(F.when(F.col("toxic"), F.col("before"))).alias("contexts"),
         F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"),
     ).where(F.col("contexts") >= least)
-    odds = F.log((F.least("contexts", "toxic") + 0.5) / (n["toxic"] + 1)) - F.log((F.col("clean") + 0.5) / (n["clean"] + 1))
+    # The added counts keep stems seen in a few texts from deciding alone.
+    odds = F.log((F.least("contexts", "toxic") + 0.5) / (n["toxic"] + 1)) - F.log((F.col("clean") + 1.5) / (n["clean"] + 1))
     found = {r["stem"]: (r["toxic"], r["weight"]) for r in
              counted.withColumn("weight", odds).where(F.col("weight") >= MIN_WEIGHT).collect()}
     # Of stems that extend each other, keep the longest that loses no support,
