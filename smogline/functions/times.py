@@ -29,8 +29,8 @@ def wall_clock(text: Column) -> Column:
 
 
 def _utc_from_wall_clock(ntz: Column) -> Column:
-    iso = F.date_format(ntz, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.concat(iso, F.lit("Z")).try_cast("timestamp")
+    # A cast to text never passes through the session zone, as formatting does.
+    return F.concat(ntz.cast("string"), F.lit("Z")).try_cast("timestamp")
 
 
 def wall_clock_as_utc(text: Column) -> Column:

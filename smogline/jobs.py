@@ -18,12 +18,12 @@ from pyspark.sql import types as T
 
 from smogline.functions.records import json_record as record_of
 from smogline.functions.times import format_run_stamp
-from smogline.plans import analytics, history, model, monitoring, readings, snapshot
+from smogline.plans import analytics, etl, extract, history, model, monitoring, readings, snapshot
 from smogline.schemas import HISTORY_COLUMNS, WAREHOUSE_SCHEMA
 from smogline.session import apply_adaptive_defaults, work_folder
 from smogline.sources import clean_files, warehouse
 from smogline.sources.fetch import request_window as window_of
-from smogline.sources.fetch import request_plan
+from smogline.sources.fetch import Transport, http_transport, request_plan
 from smogline.sources.landed import of_source, read_table
 from smogline.sources.landing import land, read_landing
 
@@ -295,8 +295,11 @@ def run_stamp_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_raw(spark: SparkSession, tables_dir: str, source: str = "air_current") -> DataFrame:
-    """Envelope records of one source's readable documents."""
-    return monitoring.scan_raw(_landed(spark, tables_dir), source).documents
+    """Envelope records of one source's readable documents; the number of
+    unreadable bodies is logged."""
+    scan = monitoring.scan_raw(_landed(spark, tables_dir), source)
+    LOG.warning("%s: %d unreadable bodies", source, scan.unreadable.first()["unreadable"])
+    return scan.documents
 
 
 def filter_source(spark: SparkSession, tables_dir: str, source: str = "air_current") -> DataFrame:
@@ -309,8 +312,39 @@ def quarantine_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable documents; returns the quarantined rows read back."""
     folder = work_folder(spark, "quarantine")
     monitoring.write_quarantine(_landed(spark, tables_dir), folder)
-    quarantined = spark.read.parquet(f"{folder}/verdict=quarantined")
-    return quarantined.select("source", "run_stamp", "location_id", "start_date", "reason")
+    # The declared schema also reads a folder without any quarantined row.
+    schema = "source string, run_stamp string, location_id long, start_date date, reason string, verdict string"
+    rows = spark.read.schema(schema).parquet(folder)
+    return rows.where(F.col("verdict") == "quarantined").drop("verdict")
+
+
+# Extract ---------------------------------------------------------------------
+
+def _registry(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    apply_adaptive_defaults(spark)
+    return read_table(spark, tables_dir, "locations"), read_table(spark, tables_dir, "feeds")
+
+
+def daily_extract(spark: SparkSession, tables_dir: str, transport: Transport = http_transport,
+                  run_time: dt.datetime | None = None) -> DataFrame:
+    """Yesterday's daily blocks, fetched for every active location and landed."""
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    return extract.daily_extract(*_registry(spark, tables_dir), run_time, work_folder(spark, "landing"), transport)
+
+
+def history_backfill(spark: SparkSession, tables_dir: str, transport: Transport = http_transport,
+                     run_time: dt.datetime | None = None) -> DataFrame:
+    """The whole history, fetched in chunks for every active location and landed."""
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    return extract.history_backfill(*_registry(spark, tables_dir), run_time, work_folder(spark, "landing"), transport)
+
+
+def daily_etl(spark: SparkSession, tables_dir: str, transport: Transport = http_transport,
+              run_time: dt.datetime | None = None) -> DataFrame:
+    """Current readings fetched, turned into the snapshot and appended to a copy
+    of the warehouse table; returns the status row."""
+    return etl.daily_etl(spark, *_registry(spark, tables_dir), _warehouse_copy(spark, tables_dir),
+                         work_folder(spark, "landing"), work_folder(spark, "clean"), run_time, transport)
 
 
 # Landing and warehouse -------------------------------------------------------
@@ -364,8 +398,11 @@ def reload_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_ndjson(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of earlier clean files read line by line."""
-    return clean_files.scan_ndjson(read_table(spark, tables_dir, "clean_lines")).records
+    """Records of earlier clean files read line by line; the number of corrupt
+    lines is logged."""
+    scan = clean_files.scan_ndjson(read_table(spark, tables_dir, "clean_lines"))
+    LOG.warning("clean files: %d corrupt lines", scan.corrupt_lines.first()["corrupt_lines"])
+    return scan.records
 
 
 def clean_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,12 +11,15 @@ resume and retry jobs request only the chunks still missing.
 from __future__ import annotations
 
 import datetime as dt
+import time
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions.times import format_run_stamp
 from smogline.plans.monitoring import OUTCOME_OK, outcome
+from smogline.session import path_exists, shared_dir
 from smogline.sources.fetch import Transport, fetch, http_transport, request_plan
 from smogline.sources.landing import land, read_landing
 
@@ -94,55 +97,66 @@ def backfill_resume(landed: DataFrame, locations: DataFrame, feeds: DataFrame, r
     return missing.select(*CHUNK, F.coalesce(F.col("attempts"), F.lit(0)).cast("long").alias("attempts"))
 
 
+# Client errors that a later request may still overcome.
+TRANSIENT_CLIENT_ERRORS = [408, 425, 429]
+
+
 def backfill_until_complete(locations: DataFrame, feeds: DataFrame, run_time: dt.datetime, landing_dir: str,
-                            transport: Transport = http_transport, max_rounds: int = 10,
-                            clock=None) -> DataFrame:
+                            transport: Transport = http_transport, landed: DataFrame | None = None,
+                            pause_s: float = 60, clock=None) -> DataFrame:
     """Repeat fetch rounds for the chunks of a backfill planned at
-    ``run_time`` that still lack a successful response, until none is missing
-    or ``max_rounds`` is reached.  Each round lands under its own run stamp.
+    ``run_time`` that still lack a successful response, until none is missing.
+
+    Chunks answered in ``landed``, the responses of earlier runs, are not
+    requested again.  Each round lands under its own run stamp; ``pause_s``
+    seconds pass between rounds.  A request that the service refuses for good
+    (a client error) ends the job with ``ExtractFailed``.
 
     Returns one row per round: its stamp, the chunks requested, those still
     missing after it, and whether the backfill is complete."""
     spark = locations.sparkSession
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
-    report = []
-    last_stamp = None
-    for round_no in range(1, max_rounds + 1):
-        landed = read_landing(spark, landing_dir) if _exists(spark, landing_dir) else None
-        if landed is None:
-            todo = request_plan(locations, feeds, "history", run_time).select(*CHUNK)
-        else:
-            todo = backfill_resume(landed, locations, feeds, run_time).select(*CHUNK)
-        todo = todo.checkpoint(eager=True)
-        n_todo = todo.count()
-        if n_todo == 0:
-            report.append((round_no, last_stamp, 0, 0, True))
-            break
+    columns = [*CHUNK, "run_stamp", "status", "body"]
+    plan = request_plan(locations, feeds, "history", run_time)
+    report, last_stamp = [], ""
+
+    def missing() -> DataFrame:
+        known = [] if landed is None else [landed.select(*columns)]
+        if path_exists(spark, landing_dir):
+            known.append(read_landing(spark, landing_dir).select(*columns))
+        if not known:
+            return plan.select(*CHUNK).checkpoint()
+        return backfill_resume(reduce(DataFrame.unionByName, known), locations, feeds, run_time).select(*CHUNK).checkpoint()
+
+    shared_dir(spark)
+    todo = missing()
+    n_todo = todo.count()
+    while n_todo:
+        if report:
+            time.sleep(pause_s)
         when = clock()
-        stamp = format_run_stamp(when)
-        if last_stamp is not None and stamp <= last_stamp:
-            when = dt.datetime.strptime(last_stamp, "%Y-%m-%d_%H-%M").replace(tzinfo=dt.timezone.utc) + dt.timedelta(minutes=1)
-            stamp = format_run_stamp(when)
-        plan = request_plan(locations, feeds, "history", run_time).join(todo, on=CHUNK, how="left_semi")
-        plan = plan.withColumn("run_stamp", F.lit(stamp))
-        land(fetch(plan, transport), landing_dir)
-        last_stamp = stamp
-        remaining = backfill_resume(read_landing(spark, landing_dir), locations, feeds, run_time).count()
-        report.append((round_no, stamp, n_todo, remaining, remaining == 0))
-        if remaining == 0:
-            break
+        while format_run_stamp(when) <= last_stamp:
+            when += dt.timedelta(minutes=1)
+        last_stamp = format_run_stamp(when)
+        batch = plan.join(todo, on=CHUNK, how="left_semi").withColumn("run_stamp", F.lit(last_stamp))
+        land(fetch(batch, transport), landing_dir)
+        refused = read_landing(spark, landing_dir).where(
+            (F.col("run_stamp") == last_stamp) & F.col("status").between(400, 499)
+            & ~F.col("status").isin(TRANSIENT_CLIENT_ERRORS)
+        ).select("url", "status").first()
+        if refused:
+            raise ExtractFailed(f"run {last_stamp}: status {refused['status']} for {refused['url']}")
+        todo = missing()
+        n_missing = todo.count()
+        report.append((len(report) + 1, last_stamp, n_todo, n_missing, n_missing == 0))
+        n_todo = n_missing
+    if not report:
+        report.append((1, None, 0, 0, True))
     return spark.createDataFrame(
         report, "round int, run_stamp string, requested long, missing long, complete boolean"
     )
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def run_completeness(landed: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per history source, location and run: chunks the run had to request
     (2024-01-01 to the run's UTC date in chunks of the feed's size), chunks

@@ -214,16 +214,17 @@ def hourly_gaps(hourly: DataFrame) -> DataFrame:
     distinct = hourly.where(F.col("time").isNotNull()).select("location_id", "time").distinct()
     nxt = F.lead("time").over(Window.partitionBy("location_id").orderBy("time"))
     pairs = distinct.withColumn("_next", nxt).where(F.col("_next").isNotNull())
-    gap_seconds = F.timestamp_diff("SECOND", F.col("time"), F.col("_next"))
-    gaps = pairs.where(gap_seconds > 3600)
-    one_hour = F.expr("INTERVAL 1 HOUR")
+    one_hour = F.expr("INTERVAL '1' HOUR")
+    # Differences of wall clocks do not depend on any zone.
+    gaps = pairs.where(F.col("_next") - F.col("time") > one_hour)
     start = F.col("time") + one_hour
     end = F.col("_next") - one_hour
     return gaps.select(
         "location_id",
         start.alias("gap_start"),
         end.alias("gap_end"),
-        (F.floor(F.timestamp_diff("SECOND", start, end) / 3600) + 1).cast("long").alias("missing_hours"),
+        (F.extract(F.lit("DAY"), end - start) * 24 + F.extract(F.lit("HOUR"), end - start) + 1)
+        .cast("long").alias("missing_hours"),
     )
 
 

@@ -3,9 +3,10 @@
 The table is a Parquet folder with the warehouse schema.  Appends align a
 batch to the table's columns by name (missing columns become typed nulls, an
 unknown column fails before anything is written) and never remove
-duplicates.  Merges and rewrites compute the new contents, cut their lineage
-with ``checkpoint()`` into the shared checkpoint folder, and then overwrite
-the table, so the table is never read and overwritten by the same plan.
+duplicates.  Merges and rewrites first write the new contents in full to a
+folder beside the table, and then copy them over it.  Until that copy is marked
+as done, readers and writers take the complete new contents from there, so a
+job that stops at any point loses no row.
 A catalog table can be appended to by name with the same alignment.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from smogline.operators.latest import latest_row
 from smogline.schemas import WAREHOUSE_SCHEMA
-from smogline.session import shared_dir
+from smogline.session import path_exists
 
 
 class UnknownColumnError(ValueError):
@@ -26,7 +27,30 @@ class UnknownColumnError(ValueError):
 
 def read_warehouse(spark: SparkSession, table_path: str, schema: T.StructType = WAREHOUSE_SCHEMA) -> DataFrame:
     """The rows of the warehouse table."""
-    return spark.read.schema(schema).parquet(table_path)
+    return spark.read.schema(schema).parquet(_next_version(table_path) if _unfinished(spark, table_path) else table_path)
+
+
+def _next_version(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}.next"
+
+
+def _unfinished(spark: SparkSession, table_path: str) -> bool:
+    """True when new contents are complete but not yet known to be copied."""
+    folder = _next_version(table_path)
+    return path_exists(spark, f"{folder}/_SUCCESS") and not path_exists(spark, f"{folder}/_COPIED")
+
+
+def _copy_next_version(spark: SparkSession, table_path: str) -> None:
+    folder = _next_version(table_path)
+    spark.read.parquet(folder).write.mode("overwrite").parquet(table_path)
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_COPIED")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+
+
+def finish_rewrite(spark: SparkSession, table_path: str) -> None:
+    """Complete a rewrite that stopped before its copy was done."""
+    if _unfinished(spark, table_path):
+        _copy_next_version(spark, table_path)
 
 
 def create_table(df: DataFrame, table_path: str, schema: T.StructType = WAREHOUSE_SCHEMA) -> None:
@@ -53,13 +77,14 @@ def aligned(batch: DataFrame, schema: T.StructType) -> DataFrame:
 def append(batch: DataFrame, table_path: str, schema: T.StructType = WAREHOUSE_SCHEMA) -> None:
     """Append a batch to the table; duplicates are kept, an unknown column
     fails without changing the table."""
-    aligned(batch, schema).write.mode("append").parquet(table_path)
+    rows = aligned(batch, schema)
+    finish_rewrite(batch.sparkSession, table_path)
+    rows.write.mode("append").parquet(table_path)
 
 
 def _replace(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
-    shared_dir(spark)
-    frozen = rows.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(table_path)
+    rows.write.mode("overwrite").parquet(_next_version(table_path))
+    _copy_next_version(spark, table_path)
 
 
 def merged_rows(target: DataFrame, batch: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
@@ -72,7 +97,9 @@ def merged_rows(target: DataFrame, batch: DataFrame, keys: list[str], schema: T.
 def upsert(spark: SparkSession, batch: DataFrame, table_path: str, keys: list[str],
            schema: T.StructType = WAREHOUSE_SCHEMA) -> None:
     """Merge a batch into the table by ``keys``: every target row with a key
-    present in the batch is replaced by the batch rows of that key."""
+    present in the batch is replaced by the batch rows of that key.  Repeating
+    an upsert that stopped part-way gives the same table."""
+    finish_rewrite(spark, table_path)
     target = read_warehouse(spark, table_path, schema)
     _replace(spark, merged_rows(target, batch, keys, schema), table_path)
 
@@ -91,6 +118,7 @@ def counted_rows(table: DataFrame) -> DataFrame:
 
 def dedupe(spark: SparkSession, table_path: str, schema: T.StructType = WAREHOUSE_SCHEMA) -> None:
     """Rewrite the table without exact repeats."""
+    finish_rewrite(spark, table_path)
     table = read_warehouse(spark, table_path, schema)
     _replace(spark, table.distinct(), table_path)
 

@@ -109,11 +109,46 @@ def flaky_service(url: str, timeout_s: int):
     return 200, None, "{\"hourly\": {}}"
 
 
+def service_failing_twelve_times(url: str, timeout_s: int):
+    # Made-up service for the tests: every URL fails twelve times and answers
+    # afterwards; attempts are counted by the size of a marker file.
+    marker = os.path.join(os.environ["SMOGLINE_TEST_MARKERS"], "calls-" + str(abs(hash(url))))
+    with open(marker, "a") as calls:
+        calls.write("x")
+    if os.path.getsize(marker) <= 12:
+        return 503, "HTTPError: 503 made up", None
+    return 200, None, "{\"hourly\": {}}"
+
+
+def test_backfill_goes_on_until_the_service_answers(spark, scratch, tmp_path_factory, monkeypatch):
+    markers = tmp_path_factory.mktemp("markers")
+    monkeypatch.setenv("SMOGLINE_TEST_MARKERS", str(markers))
+    spark.sparkContext.environment["SMOGLINE_TEST_MARKERS"] = str(markers)
+    one = registry(spark).where("location_id = 1")
+    landed = spark.createDataFrame(
+        [("air_history", "2024-02-01_00-00", 1, dt.date(2024, 1, 1), dt.date(2024, 1, 30), 200, "{}")],
+        "source string, run_stamp string, location_id long, start_date date, end_date date, status int, body string")
+    report = extract.backfill_until_complete(one, feeds(spark), RUN, scratch, service_failing_twelve_times, landed,
+                                             pause_s=0).orderBy("round").collect()
+    assert len(report) == 13 and report[-1]["complete"]
+    # The chunk that an earlier run landed is never requested.
+    assert {r["requested"] for r in report} == {2}
+
+
+def refusing_service(url: str, timeout_s: int):
+    return 404, "HTTPError: 404 made up", None
+
+
+def test_backfill_ends_when_a_request_is_refused(spark, scratch):
+    with pytest.raises(extract.ExtractFailed, match="404"):
+        extract.backfill_until_complete(registry(spark), feeds(spark), RUN, scratch, refusing_service, pause_s=0)
+
+
 def test_backfill_until_complete_retries_missing_chunks(spark, scratch, tmp_path_factory, monkeypatch):
     markers = tmp_path_factory.mktemp("markers")
     monkeypatch.setenv("SMOGLINE_TEST_MARKERS", str(markers))
     spark.sparkContext.environment["SMOGLINE_TEST_MARKERS"] = str(markers)
     clock = iter([dt.datetime(2024, 3, 1, 7, m, tzinfo=dt.timezone.utc) for m in range(10)])
     report = extract.backfill_until_complete(registry(spark), feeds(spark), RUN, scratch, flaky_service,
-                                             max_rounds=4, clock=lambda: next(clock)).orderBy("round").collect()
+                                             pause_s=0, clock=lambda: next(clock)).orderBy("round").collect()
     assert [(r["requested"], r["missing"], r["complete"]) for r in report] == [(6, 6, False), (6, 0, True)]

@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from smogline.plans.history import hourly_gaps
 from smogline.functions import times
 from smogline.sources.fetch import plain_decimal
 
@@ -62,3 +63,22 @@ def test_plain_decimals(spark):
     df = spark.createDataFrame([(0.0001,), (47.213301,), (-65.140468,), (5.0,), (1e-07,)], "x double")
     assert [r[0] for r in df.select(plain_decimal(F.col("x"))).collect()] == [
         "0.0001", "47.213301", "-65.140468", "5.0", "0.0000001"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Paris", "America/New_York"])
+def test_skipped_hours_of_the_session_zone_change_nothing(spark, zone):
+    """02:30 does not exist on these days in Paris and New York."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = spark.createDataFrame([("2024-03-31T02:30",), ("2024-03-10T02:30",)], "t string")
+        got = rows.select(F.unix_micros(times.wall_clock_as_utc(F.col("t")))).collect()
+        assert [r[0] for r in got] == [1711852200000000, 1710037800000000]
+        hours = spark.sql("""
+            SELECT 1L AS location_id, explode(sequence(timestamp_ntz'2024-03-09 20:00', timestamp_ntz'2024-04-01 05:00',
+                                                       interval 1 hour)) AS time""")
+        assert hourly_gaps(hours).count() == 0
+        gap = hourly_gaps(hours.where("time NOT BETWEEN timestamp_ntz'2024-03-10 01:00' AND timestamp_ntz'2024-03-11 02:00'"))
+        assert [r["missing_hours"] for r in gap.collect()] == [26]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

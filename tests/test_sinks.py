@@ -99,3 +99,29 @@ def test_catalog_table_append(spark):
         warehouse.append_to_catalog_table(snapshot_batch(spark).withColumn("x", F.lit(1)), name)
     assert spark.table(name).count() == 2
     spark.sql(f"DROP TABLE {name}")
+
+
+@pytest.mark.parametrize("stop_at", ["before the copy", "during the copy"])
+def test_stopped_upsert_loses_nothing(spark, scratch, monkeypatch, stop_at):
+    table = f"{scratch}/table"
+    old = snapshot_batch(spark, 1, 1.0).unionByName(snapshot_batch(spark, 1, 2.0).withColumn("location_id", F.lit(99).cast("long")))
+    warehouse.create_table(old, table)
+    new = snapshot_batch(spark, 1, 9.0)
+
+    def stopped(session, path):
+        if stop_at == "during the copy":
+            old.limit(0).write.mode("overwrite").parquet(path)
+        raise RuntimeError("stopped")
+
+    def rows():
+        return sorted((r["location_id"], r["pm25"]) for r in warehouse.read_warehouse(spark, table).collect())
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "_copy_next_version", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            warehouse.upsert(spark, new, table, ["location_id", "timestamp"])
+    expected = sorted([(new.first()["location_id"], 9.0), (99, 2.0)])
+    assert rows() == expected
+    warehouse.upsert(spark, new, table, ["location_id", "timestamp"])
+    assert rows() == expected
+    assert spark.read.parquet(table).count() == 2
