@@ -19,21 +19,20 @@ from smogline.llm.common import SPACED_WORD, corpus_table, words_of
 SYMBOLS = r"[#*$%&|<>]"
 
 
-def _repeated_words(words: Column, windows: Column) -> Column:
+def _repeated_words(placed: Column) -> Column:
     """Words that lie in a three-word window standing twice or more.
 
-    ``windows`` holds the window hashes in text order.  Hashes are sorted with
-    their positions, so equal windows become neighbours."""
-    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    ``placed`` holds the hash ``h`` and position ``i`` of each window, sorted,
+    so that equal windows are neighbours."""
     near = F.arrays_zip(
         placed.alias("here"),
         F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), placed).alias("before"),
-        F.slice(placed, F.lit(2), F.size(windows)).alias("after"),
+        F.slice(placed, F.lit(2), F.size(placed)).alias("after"),
     )
     twice = F.filter(near, lambda x: x["here"].isNotNull() & (
         F.coalesce(x["here"]["h"] == x["before"]["h"], F.lit(False))
         | F.coalesce(x["here"]["h"] == x["after"]["h"], F.lit(False))))
-    starts = F.array_sort(F.transform(twice, lambda x: x["here"]["i"]))
+    starts = F.sort_array(F.transform(twice, lambda x: x["here"]["i"]))
     # Each window adds its three words, less those of the window before it.
     return F.aggregate(
         starts, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")),
@@ -57,14 +56,19 @@ def measure(docs: DataFrame) -> DataFrame:
     windows = F.slice(F.transform(triples, lambda t: F.xxhash64(t["a"], t["b"], t["c"])),
                       F.lit(1), F.greatest(F.size("w") - 2, F.lit(0)))
     hashed = split.withColumn("windows", windows)
+    # Most texts repeat no window and need no sorting.
+    hashed = hashed.withColumn("placed", F.when(
+        F.size(F.array_distinct("windows")) < F.size("windows"),
+        F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
+    ))
     return hashed.select(
         "id",
         F.size("w").cast("long").alias("n_words"),
         F.char_length(F.array_join("w", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _repeated_words(F.col("w"), F.col("windows")))
-        .otherwise(F.lit(0)).cast("long").alias("n_repeat_words"),
+        F.when(F.col("placed").isNotNull(), _repeated_words(F.col("placed"))).otherwise(F.lit(0)).cast("long")
+        .alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
         F.regexp_count("text", F.lit("!")).cast("long").alias("n_exclaims"),
     )
