@@ -123,8 +123,8 @@ def learn_insults(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", (F.col("toxic") == 1).alias("toxic"), words_of(F.lower("text"), PLAIN_WORD).alias("w")
     )
-    pairs = texts.select("doc_id", "toxic", F.explode(F.array_distinct(F.arrays_zip(
-        F.concat(F.array(F.lit("")), "w").alias("before"), F.col("w").alias("word")))).alias("p"))
+    pairs = texts.select("doc_id", "toxic", F.explode(F.arrays_zip(
+        F.concat(F.array(F.lit("")), "w").alias("before"), F.col("w").alias("word"))).alias("p"))
     shortest, longest = STEM_CHARS
     lengths = F.sequence(F.lit(shortest), F.least(F.char_length("p.word"), F.lit(longest)))
     stems = pairs.where(F.char_length("p.word") >= shortest).select(
