@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from smogline.functions.records import json_record as record_of
 from smogline.functions.times import format_run_stamp
-from smogline.plans import analytics, etl, extract, history, model, monitoring, readings, snapshot
+from smogline.plans import analytics, etl, extract, history, model, monitoring, readings, snapshot, stations
+from smogline.plans.feed_schema import feed_schema as schema_report
 from smogline.schemas import HISTORY_COLUMNS, WAREHOUSE_SCHEMA
 from smogline.session import apply_adaptive_defaults, work_folder
 from smogline.sources import clean_files, warehouse
@@ -171,7 +172,7 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = _landed(spark, tables_dir)
     air_days = history.air_daily_mean(landed)
     weather_days = history.latest_run_weather_days(landed)
-    return history.stage_counts(air_days, weather_days, history.daily_inner_join(air_days, weather_days))
+    return history.stage_counts(air_days, weather_days)
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,6 +201,29 @@ def history_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.read_warehouse(spark, table, HISTORY_SCHEMA)
 
 
+def history_extend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily history continued with the days of the daily extract, written
+    as JSON lines and read back."""
+    schema = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("origin", T.StringType())])
+    return _written(spark, history.history_extend(_landed(spark, tables_dir)), "history_extended", schema)
+
+
+def history_load(spark: SparkSession, tables_dir: str, dataset: str = "air_quality", table: str = "historical_data",
+                 warehouse_dir: str | None = None) -> DataFrame:
+    """The daily history written as clean files and appended from there to the
+    table ``<warehouse_dir>/<dataset>/<table>``, which is created if absent;
+    returns the table.  Without ``warehouse_dir`` the table is a new one."""
+    path = f"{warehouse_dir or work_folder(spark, 'warehouse')}/{dataset}/{table}"
+    warehouse.load(history_transform(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def backfill_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location, month and pollutant, how far the latest backfill run
+    changed the values of the run before it."""
+    return history.backfill_revisions(_landed(spark, tables_dir))
+
+
 def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location and day: hourly rows and rows carrying each pollutant."""
     return history.daily_coverage(history.air_hourly_rows(_landed(spark, tables_dir)))
@@ -378,6 +402,18 @@ def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.read_warehouse(spark, table)
 
 
+def catch_up_load(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Current readings that the warehouse table lacks, appended to it and
+    returned.  Without ``table`` they go to a copy of the logged snapshots."""
+    table = table or _warehouse_copy(spark, tables_dir)
+    readings_now = warehouse.latest_per_reading(asof_nearest(spark, tables_dir)).drop("run_stamp")
+    missing = warehouse.lacking(readings_now, warehouse.read_warehouse(spark, table), ["location_id", "timestamp"])
+    # Kept apart from the table, which no longer lacks them after the append.
+    rows = warehouse.aligned(missing, WAREHOUSE_SCHEMA).checkpoint(eager=True)
+    warehouse.append(rows, table)
+    return rows
+
+
 def warehouse_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct warehouse rows with their copy counts; the table is then
     rewritten without repeats."""
@@ -542,3 +578,23 @@ def location_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per active location and feed, the latest usable run and its age."""
     return monitoring.location_freshness(read_table(spark, tables_dir, "locations"), _landed(spark, tables_dir),
                                          read_table(spark, tables_dir, "feeds"))
+
+
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of current air runs that also delivered a station document."""
+    return stations.station_coverage(_landed(spark, tables_dir))
+
+
+def station_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station forecasts against the levels the stations later reported."""
+    return stations.station_forecast_accuracy(_landed(spark, tables_dir))
+
+
+def weather_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of daily pollutant levels with that day's weather."""
+    return analytics.weather_correlation(history_rows(spark, tables_dir))
+
+
+def feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types of each feed's responses, and when they occurred."""
+    return schema_report(_landed(spark, tables_dir))

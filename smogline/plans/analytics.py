@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.functions import times
+from smogline.schemas import DAILY_AIR_COLUMNS, WEATHER_HISTORY_NAMES
 
 DEFAULT_LIMIT = 15.0
 
@@ -121,3 +122,24 @@ def exceedance_hours(hourly: DataFrame, limit: float = DEFAULT_LIMIT) -> DataFra
         F.count(value).alias("measured_hours"),
         F.count(F.when(value > F.lit(limit), 1)).alias("exceedance_hours"),
     )
+
+
+def weather_correlation(history: DataFrame) -> DataFrame:
+    """Per location, the Pearson correlation of each pollutant's daily mean with
+    each weather column, over the days that have both.  It is null when there
+    are fewer than two such days or a column never changes."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(p).alias("pollutant"), F.lit(w).alias("weather"), F.col(p).alias("a"), F.col(w).alias("b"))
+        for p in DAILY_AIR_COLUMNS for w, _ in WEATHER_HISTORY_NAMES
+    ]))
+    rows = history.select("location_id", pairs.alias("p")).select("location_id", "p.*")
+    both = ~F.isnan("a") & ~F.isnan("b") & F.col("a").isNotNull() & F.col("b").isNotNull()
+    a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
+    varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    # ``corr`` fails on a constant column.  Rounding can carry a perfect
+    # correlation just past one.
+    ratio = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
+    return rows.groupBy("location_id", "pollutant", "weather").agg(
+        F.count(a).alias("days"), F.when(varied, correlation).alias("correlation")
+    )

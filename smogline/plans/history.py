@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.functions import times
-from smogline.operators.latest import latest_runs
+from smogline.operators.latest import latest_row, latest_runs
 from smogline.operators.series import explode_series, guarded_block, series_problem
-from smogline.plans.readings import weather_history_rows
+from smogline.plans.readings import air_daily_feed_rows, weather_daily_feed_rows, weather_history_rows
 from smogline.schemas import (
     AIR_HOURLY,
     AIR_VARIABLES,
@@ -24,7 +24,7 @@ from smogline.schemas import (
     WEATHER_HISTORY,
     WEATHER_HISTORY_NAMES,
 )
-from smogline.sources.landed import answered, distinct_requests, of_source, parsed, readable
+from smogline.sources.landed import answered, distinct_requests, documents, of_source, parsed, readable
 
 WEATHER_VALUES = [name for name, _ in WEATHER_HISTORY_NAMES]
 
@@ -87,12 +87,15 @@ def latest_weather_rows(landed: DataFrame) -> DataFrame:
 
 
 def latest_run_weather_days(landed: DataFrame) -> DataFrame:
-    """Day rows of all readable weather history documents (strictly checked),
-    restricted per location to its greatest run stamp among them."""
-    from smogline.plans.readings import weather_daily_rows
+    """Day rows of each location's greatest run stamp among its readable
+    weather history documents, strictly checked.
 
-    rows = weather_daily_rows(landed)
-    return latest_runs(rows, ["location_id"]).select("location_id", "date", *WEATHER_VALUES)
+    The run is chosen among whole documents, of which a location has a few for
+    each backfill run, so every body is parsed once."""
+    newest = F.max("run_stamp").over(Window.partitionBy("location_id"))
+    docs = documents(landed, "weather_history").withColumn("_newest", newest)
+    kept = docs.where(F.col("run_stamp") == F.col("_newest")).drop("_newest")
+    return weather_history_rows(kept).select("location_id", "date", *WEATHER_VALUES)
 
 
 def daily_inner_join(air_days: DataFrame, weather_days: DataFrame) -> DataFrame:
@@ -124,20 +127,15 @@ def observed_history(landed: DataFrame):
     return rows, observations
 
 
-def stage_counts(air_days: DataFrame, weather_days: DataFrame, history: DataFrame) -> DataFrame:
-    """Per location, weather day rows, air days and days in common."""
-
-    def per_location(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("location_id").agg(F.count(F.lit(1)).alias(name))
-
-    counts = (
-        per_location(weather_days, "weather_days")
-        .join(per_location(air_days, "air_days"), "location_id", "full_outer")
-        .join(per_location(history, "common_days"), "location_id", "left")
-    )
-    return counts.select(
-        "location_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["weather_days", "air_days", "common_days"]],
+def stage_counts(air_days: DataFrame, weather_days: DataFrame) -> DataFrame:
+    """Per location, weather day rows, air days and the rows of their join."""
+    key = ["location_id", "date"]
+    weather = weather_days.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    days = air_days.select(*key, F.lit(1).alias("_air")).join(weather, key, "full_outer")
+    return days.groupBy("location_id").agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("weather_days"),
+        F.count("_air").alias("air_days"),
+        F.coalesce(F.sum(F.when(F.col("_air").isNotNull(), F.col("_rows"))), F.lit(0)).alias("common_days"),
     )
 
 
@@ -155,19 +153,77 @@ def _sound_history_docs(landed: DataFrame, source: str, schema, block: str, vari
     return docs.where(series_problem(F.col("doc")[block], variables, required).isNull())
 
 
+def hourly_rows_of_all_runs(landed: DataFrame) -> DataFrame:
+    """Hourly rows of the sound documents of every air backfill run."""
+    docs = _sound_history_docs(landed, "air_history", AIR_HOURLY, "hourly", AIR_VARIABLES, AIR_VARIABLES)
+    rows = explode_series(docs, F.col("doc.hourly"), AIR_VARIABLES, keep=["location_id", "run_stamp"])
+    return rows.select("location_id", times.wall_clock(F.col("time_text")).alias("time"), "run_stamp", *AIR_VARIABLES)
+
+
 def hourly_latest_per_hour(landed: DataFrame) -> DataFrame:
     """One hourly series per location merged from all backfill runs: for every
     local hour the most recent run that delivered it wins.
 
     The winner is found with a window per (location, hour), a fine-grained
     key that no busy location can skew."""
-    docs = _sound_history_docs(landed, "air_history", AIR_HOURLY, "hourly", AIR_VARIABLES, AIR_VARIABLES)
-    rows = explode_series(docs, F.col("doc.hourly"), AIR_VARIABLES, keep=["location_id", "run_stamp"])
-    rows = rows.select("location_id", times.wall_clock(F.col("time_text")).alias("time"), "run_stamp", *AIR_VARIABLES)
+    rows = hourly_rows_of_all_runs(landed)
     newest = F.max("run_stamp").over(Window.partitionBy("location_id", "time"))
     return rows.withColumn("_newest", newest).where(F.col("run_stamp") == F.col("_newest")).drop("_newest")
 
 
+def backfill_revisions(landed: DataFrame) -> DataFrame:
+    """How far the latest backfill run changed the hourly values of the run
+    before it, per location, month and pollutant.
+
+    Each local hour compares the two latest runs that delivered it.  An hour
+    that a run lists more than once is left out for that run."""
+    # One shuffle serves both windows, as all runs of an hour share its key.
+    rows = hourly_rows_of_all_runs(landed).where(F.col("time").isNotNull()).repartition("location_id", "time")
+    listed = F.count(F.lit(1)).over(Window.partitionBy("location_id", "time", "run_stamp"))
+    once = rows.withColumn("_listed", listed).where(F.col("_listed") == 1)
+    newest_first = Window.partitionBy("location_id", "time").orderBy(F.col("run_stamp").desc())
+    values = F.struct(*[valid(F.col(v)).alias(v) for v in AIR_VARIABLES])
+    compared = (
+        once.select("location_id", "time", "run_stamp", values.alias("new"))
+        .withColumn("old", F.lead("new").over(newest_first))
+        .withColumn("_place", F.row_number().over(newest_first))
+        .where((F.col("_place") == 1) & F.col("old").isNotNull())
+    )
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(v).alias("pollutant"), F.col("old")[v].alias("old"), F.col("new")[v].alias("new"))
+        for v in AIR_VARIABLES
+    ]))
+    month = F.trunc(F.col("time").cast("date"), "month")
+    old, new = F.col("p.old"), F.col("p.new")
+    return compared.select("location_id", month.alias("month"), pairs.alias("p")).groupBy(
+        "location_id", "month", "p.pollutant"
+    ).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count_if(old != new).alias("changed"),
+        F.count_if(old.isNull() & new.isNotNull()).alias("appeared"),
+        F.count_if(old.isNotNull() & new.isNull()).alias("vanished"),
+        F.avg(F.abs(new - old)).alias("mean_abs_change"),
+    )
+
+
+def history_extend(landed: DataFrame) -> DataFrame:
+    """The daily history, continued with the days that the daily extract has
+    delivered since.  ``origin`` tells ``backfill`` from ``daily`` rows; a day
+    of the backfill is never replaced."""
+    key = ["location_id", "date"]
+
+    def newest(rows: DataFrame, values: list[str]) -> DataFrame:
+        rows = rows.where(F.col("date").isNotNull())
+        return latest_row(rows, key, ["run_stamp"], values).select(*key, *values)
+
+    backfill = history_transform(landed)
+    daily = daily_inner_join(
+        newest(air_daily_feed_rows(landed), DAILY_AIR_COLUMNS), newest(weather_daily_feed_rows(landed), WEATHER_VALUES)
+    )
+    added = daily.join(backfill.select(*key).distinct(), key, "left_anti").select(*HISTORY_COLUMNS)
+    return backfill.withColumn("origin", F.lit("backfill")).unionByName(added.withColumn("origin", F.lit("daily")))
+
+
 def history_daily_merge(landed: DataFrame) -> DataFrame:
     """Daily history where each day comes from the most recent backfill run
     that delivered it, on both the air and the weather side."""

@@ -82,6 +82,21 @@ def append(batch: DataFrame, table_path: str, schema: T.StructType = WAREHOUSE_S
     rows.write.mode("append").parquet(table_path)
 
 
+def load(batch: DataFrame, table_path: str) -> None:
+    """Append a batch to the table as in ``append``, by the columns the table
+    has; an absent table is created with those of the batch."""
+    spark = batch.sparkSession
+    schema = spark.read.parquet(table_path).schema if path_exists(spark, table_path) else batch.schema
+    append(batch, table_path, schema)
+
+
+def lacking(batch: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Batch rows whose key no row of the table has; null keys equal each other."""
+    known = table.select(*[F.col(k).alias(f"_known_{k}") for k in keys]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys]
+    return batch.join(known, same, "left_anti")
+
+
 def _replace(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
     rows.write.mode("overwrite").parquet(_next_version(table_path))
     _copy_next_version(spark, table_path)
