@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smogline.plans import extract
-from smogline.sources.fetch import request_plan, request_window
+from smogline.sources.fetch import fetch, request_plan, request_window
 from smogline.sources.landing import read_landing
 
 RUN = dt.datetime(2024, 3, 1, 6, 30, tzinfo=dt.timezone.utc)
@@ -83,6 +83,16 @@ def test_failed_request_is_landed_and_fails_the_run(spark, scratch):
     assert rows[1][0] == 200 and json.loads(rows[1][2])["daily"]["time"] == ["2024-02-29"]
 
 
+def test_requests_wait_as_long_as_their_feed_allows(spark):
+    def told(url: str, timeout_s: int):
+        # Made-up service for the test: answers with the timeout it was given.
+        return 200, None, str(timeout_s)
+
+    for range_kind, seconds in (("yesterday", "30"), ("history", "60")):
+        answers = fetch(request_plan(registry(spark), feeds(spark), range_kind, RUN), told)
+        assert {r["body"] for r in answers.collect()} == {seconds}
+
+
 def test_resume_lists_only_missing_chunks(spark, scratch):
     landed = spark.createDataFrame(
         [("air_history", "2024-03-01_06-30", 1, dt.date(2024, 1, 1), dt.date(2024, 1, 30), "u", 200, None, "{}", None),

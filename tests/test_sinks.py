@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smogline.functions.records import json_record
+from smogline.plans.etl import run_etl
 from smogline.sources import clean_files, warehouse
 from smogline.sources.landing import land, read_landing
 from tests.helpers import landed
@@ -125,3 +126,14 @@ def test_stopped_upsert_loses_nothing(spark, scratch, monkeypatch, stop_at):
     warehouse.upsert(spark, new, table, ["location_id", "timestamp"])
     assert rows() == expected
     assert spark.read.parquet(table).count() == 2
+
+
+def test_failed_load_reports_and_leaves_the_table(spark, scratch):
+    table = f"{scratch}/log"
+    warehouse.create_table(snapshot_batch(spark), table)
+    before = sorted(warehouse.read_warehouse(spark, table).collect())
+    # A made-up response that was cut off.
+    cut = landed(spark, [{"body": '{"current": {"time": "2024'}])
+    status = run_etl(spark, cut, table, f"{scratch}/clean", "2024-01-01_10-00").first()
+    assert status["status"] == 500 and status["message"] and status["rows_appended"] == 0
+    assert sorted(warehouse.read_warehouse(spark, table).collect()) == before
