@@ -23,11 +23,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest
-    id.  Documents without an id cannot be chosen between and all stay."""
-    groups = near_duplicates.near_duplicate_groups(docs.select(F.col("doc_id").alias("id"), "text"))
-    chosen = groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("_chosen_id")).distinct()
-    kept = docs.join(chosen, docs["doc_id"] == F.col("_chosen_id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    id, a missing id last.  Ids may repeat, so the text tells documents apart."""
+    text_hash = F.xxhash64(docs["text"])
+    groups = near_duplicates.near_duplicate_groups(
+        docs.select(F.col("doc_id").alias("id"), text_hash.alias("text_hash"), "text")
+    )
+    first = F.min(F.struct(F.col("id").isNull(), F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))).alias("first")
+    chosen = groups.groupBy("group").agg(first).select("first._id", "first._hash")
+    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

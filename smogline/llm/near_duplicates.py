@@ -61,12 +61,12 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``id`` and ``fingerprint`` of ``docs`` (``id``, ``text``)."""
+    """``fingerprint`` of ``docs`` (``id``, ``text``) in place of the text."""
     @F.pandas_udf("long")
     def of_texts(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("id", of_texts("text").alias("fingerprint"))
+    return docs.withColumn("fingerprint", of_texts("text")).drop("text")
 
 
 def _signed(value: int) -> int:
@@ -147,8 +147,9 @@ def linked_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``id``, ``fingerprint`` and ``component_id`` (the smallest id of the
-    group) for every row of ``docs`` (``id``, ``text``)."""
+    """The rows of ``docs`` (``id``, ``text`` and any others) without the text
+    and with ``fingerprint``, ``group`` (a fingerprint that names the group)
+    and ``component_id`` (the smallest id of the group)."""
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     first = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     groups = linked_groups(first.select("fingerprint"), max_bits)
@@ -156,8 +157,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
         "fingerprint", "first_id", F.coalesce("group", "fingerprint").alias("group")
     )
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "group").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id")
+    named = grouped.join(smallest, "group").select("fingerprint", "group", "component_id")
+    return prints.join(named, "fingerprint")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

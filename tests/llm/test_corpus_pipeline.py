@@ -35,4 +35,10 @@ def test_each_stage_takes_an_empty_table_and_missing_ids(spark, scratch):
         assert stage(spark, spark.createDataFrame(odd, schema), scratch).columns == schema.names, name
     once = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(odd, schema), scratch)
     assert sorted(r["doc_id"] or 0 for r in once.collect()) == [0, 0, 3]
+    # An id that stands for two texts keeps both; a near copy without id goes.
+    long = prose(7, 400)
+    repeated = [(5, long), (5, prose(8, 400)), (None, long), (6, long + " end"), (9, prose(9, 400))]
+    texts = spark.createDataFrame([(i, t, None, None, None) for i, t in repeated], schema)
+    once = corpus_pipeline.keep_one_of_near_duplicates(spark, texts, scratch)
+    assert sorted((r["doc_id"], r["text"]) for r in once.collect()) == sorted([repeated[0], repeated[1], repeated[4]])
     assert near_duplicates.SHINGLE_WORDS == 4 and near_duplicates.MAX_BITS == 4
