@@ -20,14 +20,14 @@ def job_names() -> list[str]:
     return sorted(
         name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+        and list(inspect.signature(fn).parameters)[:2] in (["spark", "tables_dir"], ["spark", "responses_dir"])
     )
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="smogline", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job to run")
-    parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet")
+    parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet, or the response files of a *_from_files job")
     parser.add_argument("--out", help="write the result here")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
     parser.add_argument("--list", action="store_true", help="list the jobs")

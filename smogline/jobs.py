@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from smogline.session import apply_adaptive_defaults, work_folder
 from smogline.sources import clean_files, warehouse
 from smogline.sources.fetch import request_window as window_of
 from smogline.sources.fetch import Transport, http_transport, request_plan
+from smogline.sources.files import landed_from_files
 from smogline.sources.landed import of_source, read_table
 from smogline.sources.landing import land, read_landing
 
@@ -37,6 +39,13 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landed")
 
 
+def _responses(spark: SparkSession, responses_dir: str, *sources: str) -> DataFrame:
+    """Response files of the given sources as landed rows; each must have one."""
+    apply_adaptive_defaults(spark)
+    parts = [landed_from_files(spark, responses_dir, source=source) for source in sources]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _now_stamp() -> str:
     return format_run_stamp(dt.datetime.now(dt.timezone.utc))
 
@@ -159,7 +168,17 @@ def history_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily history product written as JSON lines under its name and a
     run stamp, read back from the written files.  The weather days, air days
     and days in common are observed during the write and logged."""
-    rows, observations = history.observed_history(_landed(spark, tables_dir))
+    return _history_written(spark, _landed(spark, tables_dir))
+
+
+def history_from_files(spark: SparkSession, responses_dir: str) -> DataFrame:
+    """The daily history of the raw response files below a folder, from each
+    location's latest air and weather run by file name, written and read back."""
+    return _history_written(spark, _responses(spark, responses_dir, "air_history", "weather_history"))
+
+
+def _history_written(spark: SparkSession, landed: DataFrame) -> DataFrame:
+    rows, observations = history.observed_history(landed)
     written = _written(spark, rows, "history", HISTORY_SCHEMA)
     counts = {name: obs.get.get("rows") for name, obs in observations.items()}
     LOG.info("daily history: %s weather days, %s air days, %s days in common",
@@ -246,6 +265,13 @@ def snapshot_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, snapshot_rows(spark, tables_dir), "snapshot", SNAPSHOT_SCHEMA)
 
 
+def snapshot_from_files(spark: SparkSession, responses_dir: str) -> DataFrame:
+    """The snapshot of the raw response files below a folder, from each
+    location's latest air and weather file by name, written and read back."""
+    landed = _responses(spark, responses_dir, "air_current", "weather_current")
+    return _written(spark, snapshot.snapshot_transform(landed), "snapshot", SNAPSHOT_SCHEMA)
+
+
 def snapshot_true_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot in true UTC instants, written and read back."""
     rows = snapshot.snapshot_true_utc(_landed(spark, tables_dir))

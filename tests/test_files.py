@@ -9,10 +9,12 @@ import json
 
 import pytest
 
+from smogline import jobs
 from smogline.plans import snapshot
 from smogline.sources import clean_files
 from smogline.sources.files import clean_lines_from_files, landed_from_files
-from tests.helpers import air_current, weather_current
+from smogline.sources.landed import answered
+from tests.helpers import AIR7, air_current, daily, hourly, weather_current
 
 
 def write(folder, name, text):
@@ -35,12 +37,49 @@ def test_snapshot_from_response_files(spark, tmp_path):
     row = snapshot.snapshot_transform(landed).collect()[0]
     assert (row["location_id"], row["timestamp"], row["pm10"], row["temperature"]) == (
         7, dt.datetime(2025, 11, 6, 10, 0), 14.8, 14.4)
+    names_only = answered(landed).groupBy("source").agg({"run_stamp": "max"})
+    assert "content" not in names_only._jdf.queryExecution().executedPlan().toString()
     only_air = landed_from_files(spark, str(tmp_path), 7, source="air_current")
     assert only_air.count() == 2
     with pytest.raises(FileNotFoundError):
         landed_from_files(spark, str(tmp_path), 7, source="air")
 
 
+def test_jobs_read_a_folder_of_files_per_location(spark, tmp_path):
+    # Made-up responses; the newest file by name wins although its reading is older.
+    for location, newest in ((7, "2025-11-06T09:00"), (8, "2025-11-06T08:00")):
+        folder = tmp_path / f"location_id={location}"
+        folder.mkdir()
+        write(folder, "air_current_2025-11-06_09-12.json", json.dumps(air_current(newest, pm10=float(location))))
+        write(folder, "air_current_2025-11-05_09-12.json", json.dumps(air_current("2025-11-07T10:00", pm10=1.0)))
+    with pytest.raises(FileNotFoundError, match="weather_current"):
+        jobs.snapshot_from_files(spark, str(tmp_path))
+    write(tmp_path / "location_id=7", "weather_current_2025-11-06_09-12.json",
+          json.dumps(weather_current("2025-11-06T15:00", temperature=14.5)))
+    rows = sorted(jobs.snapshot_from_files(spark, str(tmp_path)).collect())
+    assert [(r["location_id"], r["timestamp"].hour, r["pm10"], r["temperature"]) for r in rows] == [
+        (7, 9, 7.0, 14.5), (8, 8, 8.0, None)]
+    # A response that was cut off, made up for the test.
+    write(tmp_path / "location_id=8", "air_current_2025-11-08_09-12.json", '{"current": {"time": "2025')
+    with pytest.raises(Exception, match="is not valid JSON"):
+        jobs.snapshot_from_files(spark, str(tmp_path)).collect()
+
+
+def test_history_job_keeps_all_chunks_of_the_latest_run(spark, tmp_path):
+    def chunk(day, run, value):
+        folder = tmp_path / "location_id=7" / f"start_date={day}"
+        folder.mkdir(parents=True, exist_ok=True)
+        write(folder, f"air_history_{run}.json", json.dumps(hourly([f"{day}T00:00", f"{day}T01:00"], **{v: [value, None] for v in AIR7})))
+        write(folder, f"weather_history_{run}.json", json.dumps(daily([day], temperature_2m_max=[value])))
+
+    chunk("2024-01-01", "2024-03-01_10-00", 2.0)
+    chunk("2024-01-31", "2024-03-01_10-00", 3.0)
+    chunk("2024-01-31", "2024-02-01_10-00", 9.0)
+    rows = sorted(jobs.history_from_files(spark, str(tmp_path)).collect())
+    assert [(r["location_id"], str(r["date"]), r["pm10"], r["temp_max"]) for r in rows] == [
+        (7, "2024-01-01", 2.0, 2.0), (7, "2024-01-31", 3.0, 3.0)]
+
+
 def test_clean_files_from_storage(spark, tmp_path):
     rows = spark.createDataFrame([(1, dt.datetime(2025, 1, 1, 10), 2.5)], "location_id long, timestamp timestamp, pm25 double")
     path = clean_files.write_clean(rows, str(tmp_path), "snapshot", "2025-01-01_10-00")
