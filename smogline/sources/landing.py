@@ -31,11 +31,9 @@ LANDED_SCHEMA = T.StructType(
 
 def land(batch: DataFrame, landing_dir: str) -> None:
     """Store a batch of responses, replacing the partitions it touches."""
-    # One shuffle: partitioning by (source, run, location) already clusters
-    # identical rows together, so the distinct adds no second exchange, and a
-    # large run spreads over many tasks (several files per partition folder)
-    # instead of landing in one.
-    rows = batch.select(*LANDED_COLUMNS).repartition("source", "run_stamp", "location_id").distinct()
+    # Rebalancing gives each run to one task, and so one file to its folder;
+    # adaptive execution splits a run that is larger than a partition should be.
+    rows = batch.select(*LANDED_COLUMNS).distinct().hint("rebalance", "source", "run_stamp")
     (
         rows.sortWithinPartitions("source", "run_stamp", "location_id", "start_date")
         .write.mode("overwrite")

@@ -31,6 +31,26 @@ def test_land_twice_replaces_partitions_and_keeps_others(spark, scratch):
     assert got == {("air_current", 1, "{\"a\": 1}"), ("station", 7, "{}")}
 
 
+def test_a_run_lands_in_one_file_unless_it_is_large(spark, scratch):
+    # Made-up bodies of text that hardly compresses.
+    rows = [{"source": source, "location_id": i, "body": "".join(f"{hash((i, k)):x}" for k in range(n))}
+            for source, n in (("station", 2), ("air_history", 400)) for i in range(200)]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        land(landed(spark, rows), scratch)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    files = spark.read.parquet(scratch).inputFiles()
+    assert sum("source=station" in f for f in files) == 1
+    assert sum("source=air_history" in f for f in files) > 1
+    assert read_landing(spark, scratch).count() == 400
+
+
 def test_clean_records_write_every_column(spark, scratch):
     rows = spark.createDataFrame(
         [(1, dt.datetime(2025, 11, 6, 10, 0), 12.123456789012345, None, float("nan"), 21)],
