@@ -215,9 +215,9 @@ def history_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     upserted into a history table by location and date."""
     rows = history.history_daily_merge(_landed(spark, tables_dir))
     table = work_folder(spark, "history_table")
-    warehouse.create_table(rows.limit(0), table, HISTORY_SCHEMA)
-    warehouse.upsert(spark, rows, table, ["location_id", "date"], HISTORY_SCHEMA)
-    return warehouse.read_warehouse(spark, table, HISTORY_SCHEMA)
+    batch = warehouse.aligned(rows, HISTORY_SCHEMA)
+    warehouse.upsert_parts(spark, batch, table, ["location_id", "date"], F.trunc("date", "month"))
+    return warehouse.read_parts(spark, table)
 
 
 def history_extend(spark: SparkSession, tables_dir: str) -> DataFrame:

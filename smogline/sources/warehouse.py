@@ -7,12 +7,17 @@ duplicates.  Merges and rewrites first write the new contents in full to a
 folder beside the table, and then copy them over it.  Until that copy is marked
 as done, readers and writers take the complete new contents from there, so a
 job that stops at any point loses no row.
+
+Tables that keep growing can be kept in parts, one folder for each day that a
+key stands for; a merge then reads and rewrites only the days of its batch.
 A catalog table can be appended to by name with the same alignment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +26,11 @@ from smogline.schemas import WAREHOUSE_SCHEMA
 from smogline.session import path_exists
 
 
+# Column that names the part of a row, and the part of rows without a day.
+PART = "part_day"
+NO_DAY = dt.date(1970, 1, 1)
+
+
 class UnknownColumnError(ValueError):
     """A batch carries a column that the target table does not have."""
 
@@ -42,7 +52,11 @@ def _unfinished(spark: SparkSession, table_path: str) -> bool:
 
 def _copy_next_version(spark: SparkSession, table_path: str) -> None:
     folder = _next_version(table_path)
-    spark.read.parquet(folder).write.mode("overwrite").parquet(table_path)
+    rows = spark.read.parquet(folder)
+    writer = rows.write.mode("overwrite")
+    if PART in rows.columns:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(PART)
+    writer.parquet(table_path)
     mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_COPIED")
     mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
 
@@ -119,6 +133,34 @@ def upsert(spark: SparkSession, batch: DataFrame, table_path: str, keys: list[st
     _replace(spark, merged_rows(target, batch, keys, schema), table_path)
 
 
+def read_parts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of a table kept in parts."""
+    if not _unfinished(spark, table_path):
+        return spark.read.parquet(table_path).drop(PART)
+    newer = spark.read.parquet(_next_version(table_path))
+    table = spark.read.schema(newer.schema).parquet(table_path)
+    older = table.join(newer.select(PART).distinct(), PART, "left_anti")
+    return older.unionByName(newer).drop(PART)
+
+
+def upsert_parts(spark: SparkSession, batch: DataFrame, table_path: str, keys: list[str], day: Column) -> None:
+    """Merge a batch as ``upsert`` does into a table kept in parts by ``day``,
+    which must follow from the keys; an absent table is created.  Parts of days
+    that the batch lacks are neither read nor written."""
+    finish_rewrite(spark, table_path)
+    rows = batch.withColumn(PART, F.coalesce(day, F.lit(NO_DAY))).persist()
+    try:
+        days = [r[PART] for r in rows.select(PART).distinct().collect()]
+        if not path_exists(spark, table_path):
+            # An empty part gives an empty table its columns.
+            rows.limit(0).drop(PART).write.parquet(f"{table_path}/{PART}={NO_DAY}")
+        if days:
+            old = spark.read.parquet(table_path).where(F.col(PART).isin(days))
+            _replace(spark, merged_rows(old, rows, keys, rows.schema), table_path)
+    finally:
+        rows.unpersist()
+
+
 def latest_per_reading(batch: DataFrame) -> DataFrame:
     """One row per location and reading time: the one of the greatest run."""
     payload = [c for c in batch.columns if c not in ("location_id", "timestamp", "run_stamp")]

@@ -148,6 +148,43 @@ def test_stopped_upsert_loses_nothing(spark, scratch, monkeypatch, stop_at):
     assert spark.read.parquet(table).count() == 2
 
 
+@pytest.mark.parametrize("stop_at", ["never", "before the copy", "during the copy"])
+def test_merge_by_day_rewrites_only_touched_days(spark, scratch, monkeypatch, stop_at):
+    table = f"{scratch}/parts"
+
+    def merge(*rows):
+        batch = spark.createDataFrame(rows, "location_id long, day string, pm10 double")
+        warehouse.upsert_parts(spark, batch, table, ["location_id", "day"], F.col("day").try_cast("date"))
+
+    def rows():
+        return sorted(tuple(r) for r in warehouse.read_parts(spark, table).collect())
+
+    merge()
+    assert rows() == []
+    merge((1, "2025-01-01", 1.0), (2, "2025-01-01", 2.0), (1, "2025-01-02", 3.0), (1, "unknown", 4.0))
+    untouched = [f for f in spark.read.parquet(table).inputFiles() if "2025-01-01" not in f]
+    new = [(1, "2025-01-01", 9.0), (3, "2025-01-03", 5.0)]
+
+    def stopped(session, path):
+        if stop_at == "during the copy":
+            # One of the two days is already in place.
+            part = session.read.parquet(f"{path}.next").where("day = '2025-01-03'")
+            part.drop(warehouse.PART).write.parquet(f"{path}/{warehouse.PART}=2025-01-03")
+        raise RuntimeError("stopped")
+
+    expected = [(1, "2025-01-01", 9.0), (1, "2025-01-02", 3.0), (1, "unknown", 4.0), (2, "2025-01-01", 2.0),
+                (3, "2025-01-03", 5.0)]
+    if stop_at != "never":
+        with monkeypatch.context() as patched:
+            patched.setattr(warehouse, "_copy_next_version", stopped)
+            with pytest.raises(RuntimeError, match="stopped"):
+                merge(*new)
+        assert rows() == expected
+    merge(*new)
+    assert rows() == expected
+    assert set(untouched) <= set(spark.read.parquet(table).inputFiles())
+
+
 def test_failed_load_reports_and_leaves_the_table(spark, scratch):
     table = f"{scratch}/log"
     warehouse.create_table(snapshot_batch(spark), table)
