@@ -32,6 +32,13 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Characters of an account number by its country code, as registered.
+IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 "
+    "FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 "
+    "LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 "
+    "RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+).split()}
 
 # Score without context, and words that raise it.
 CONTEXT = {
@@ -88,6 +95,24 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, after))
 
 
+def _is_account(account: str) -> bool:
+    """Whether length and checksum fit; an unlisted country may use any length."""
+    return 15 <= len(account) <= 34 and IBAN_LENGTHS.get(account[:2], len(account)) == len(account) and mod97(account)
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers.  A match may run on into the words after the number, so
+    each space in it may be the end, the last one first."""
+    m = IBAN.search(text)
+    while m:
+        start, end = m.span()
+        while end > start and not _is_account(text[start:end].replace(" ", "")):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        m = IBAN.search(text, max(end, start + 1))
+
+
 def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
@@ -101,10 +126,8 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and mod97(account):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
 
 
 def find_spans(text: str | None) -> list[Span]:

@@ -57,6 +57,18 @@ def test_account_number_needs_its_checksum():
     assert [s.kind for s in pii.find_spans(TEXTS[-2])].count("iban") == 1
 
 
+def test_account_number_ends_before_the_words_after_it():
+    # Published sample numbers, not real accounts.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "NO93 8601 1117 947"]
+    for number in numbers:
+        for after in (" BIC: X", " BANK 12", " SWIFT CODE", " 7", " ", ""):
+            text = f"IBAN {number}{after}"
+            assert [text[s.start:s.end] for s in pii.find_spans(text) if s.kind == "iban"] == [number]
+    row = "AB12 3456 7890 " + " ".join(numbers)
+    assert [row[s.start:s.end] for s in pii.find_spans(row) if s.kind == "iban"] == numbers
+    assert pii.redact(f"{numbers[0]} BIC") == "[IBAN] BIC"
+
+
 def test_context_raises_the_score():
     plain, hinted = (pii.find_spans(t)[0].score for t in ("x +49 30 12345678", "phone +49 30 12345678"))
     assert hinted > plain
