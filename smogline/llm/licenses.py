@@ -24,8 +24,8 @@ from smogline.llm.common import LOWER, PLAIN_WORD, UPPER, corpus_table, words_of
 
 
 class Notice(NamedTuple):
-    """Words of a notice of 2 to 63 words.  A ``phrase`` must stand word for
-    word; other notices may differ in some words."""
+    """Words of a notice, two at least and up to a whole license.  A ``phrase``
+    must stand word for word; other notices may differ in some words."""
 
     label: str
     words: str
@@ -38,13 +38,46 @@ PHRASES = (
     Notice("cc-by", "cc by", True),
     Notice("mit", "mit license", True),
 )
-# Opening words of common notices, as their licenses publish them.
+# Opening words of common notices and longer passages that stand without them,
+# as their licenses publish them.
 NOTICES = PHRASES + (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     Notice("mpl", "this source code form is subject to the terms of the mozilla public license"),
     Notice("cc-by", "this work is licensed under a creative commons attribution international license"),
     Notice("proprietary", "all rights reserved no part of this publication may be reproduced"),
+    Notice("mit", "to deal in the software without restriction including without limitation the rights to use copy modify "
+                  "merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the "
+                  "software is furnished to do so subject to the following conditions"),
+    Notice("mit", "the software is provided as is without warranty of any kind express or implied including but not limited "
+                  "to the warranties of merchantability fitness for a particular purpose and noninfringement in no event "
+                  "shall the authors or copyright holders be liable for any claim damages or other liability whether in an "
+                  "action of contract tort or otherwise arising from out of or in connection with the software or the use "
+                  "or other dealings in the software"),
+    Notice("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the "
+                  "following disclaimer redistributions in binary form must reproduce the above copyright notice this list "
+                  "of conditions and the following disclaimer in the documentation and or other materials provided with the "
+                  "distribution"),
+    Notice("bsd", "this software is provided by the copyright holders and contributors as is and any express or implied "
+                  "warranties including but not limited to the implied warranties of merchantability and fitness for a "
+                  "particular purpose are disclaimed in no event shall the copyright holder or contributors be liable for "
+                  "any direct indirect incidental special exemplary or consequential damages including but not limited to "
+                  "procurement of substitute goods or services loss of use data or profits or business interruption however "
+                  "caused and on any theory of liability whether in contract strict liability or tort including negligence "
+                  "or otherwise arising in any way out of the use of this software even if advised of the possibility of "
+                  "such damage"),
+    Notice("apache", "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual "
+                     "worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce prepare "
+                     "derivative works of publicly display publicly perform sublicense and distribute the work and such "
+                     "derivative works in source or object form"),
+    Notice("gpl", "you may copy and distribute verbatim copies of the program s source code as you receive it in any medium "
+                  "provided that you conspicuously and appropriately publish on each copy an appropriate copyright notice "
+                  "and disclaimer of warranty keep intact all the notices that refer to this license and to the absence of "
+                  "any warranty and give any other recipients of the program a copy of this license along with the program"),
+    Notice("mpl", "each contributor hereby grants you a world wide royalty free non exclusive license under intellectual "
+                  "property rights other than patent or trademark licensable by such contributor to use reproduce make "
+                  "available modify display perform distribute and otherwise exploit its contributions either on an "
+                  "unmodified basis with modifications or as part of a larger work"),
 )
 
 MIN_COVERAGE = 0.8
@@ -56,8 +89,8 @@ def _notice_pairs(spark: SparkSession, notices: tuple[Notice, ...]) -> DataFrame
     rows = []
     for number, notice in enumerate(notices):
         words = re.findall(PLAIN_WORD, notice.words.lower())
-        if not 2 <= len(words) <= 63:
-            raise ValueError(f"a notice has 2 to 63 words: {notice.words[:60]}")
+        if len(words) < 2:
+            raise ValueError(f"a notice has at least 2 words: {notice.words}")
         rows += [(number, notice.label, notice.phrase, len(words) - 1, at, a, b)
                  for at, (a, b) in enumerate(zip(words, words[1:]))]
     schema = "notice int, label string, phrase boolean, n_pairs int, at int, first string, second string"
@@ -78,20 +111,25 @@ def license_matches(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES,
     hits = pairs.join(F.broadcast(_notice_pairs(docs.sparkSession, notices)), "pair").where(
         (F.translate("a", UPPER, LOWER) == F.col("first")) & (F.translate("b", UPPER, LOWER) == F.col("second"))
     )
-    # A bit per pair of the notice: merged hits never count a pair twice.
-    votes = hits.groupBy(
-        "id", "text_hash", "notice", "label", "phrase", "n_pairs", (F.col("pos") - F.col("at")).alias("diagonal")
-    ).agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("covered"))
-    by_notice = Window.partitionBy("id", "text_hash", "notice").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_notice) > max_shift, F.lit(True))
+    # Common word pairs hit long notices in most texts.  Texts with fewer hits
+    # than a match needs are left out before diagonals are compared.
+    least = F.when(F.col("phrase"), 1.0).otherwise(min_coverage)
+    notice = ["id", "text_hash", "notice", "label", "phrase", "n_pairs"]
+    placed = hits.groupBy(*notice).agg(
+        F.collect_set(F.struct((F.col("pos") - F.col("at")).alias("diagonal"), "at")).alias("hits")
+    ).where(F.size("hits") / F.col("n_pairs") >= least).select(*notice, F.inline("hits"))
+    by_notice = Window.partitionBy(*notice).orderBy("diagonal")
+    shift = F.when(F.col("phrase"), 0).otherwise(max_shift)
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_notice) > shift, F.lit(True))
+    # Merged hits never count a pair of the notice twice.
     merged = (
-        votes.withColumn("apart", (apart | F.col("phrase")).cast("int"))
+        placed.withColumn("apart", apart.cast("int"))
         .withColumn("run", F.sum("apart").over(by_notice))
-        .groupBy("id", "text_hash", "notice", "label", "phrase", "n_pairs", "run")
-        .agg(F.min("diagonal").alias("start"), F.bit_or("covered").alias("covered"))
-        .withColumn("coverage", F.bit_count("covered") / F.col("n_pairs"))
+        .groupBy(*notice, "run")
+        .agg(F.min("diagonal").alias("start"), F.count_distinct("at").alias("covered"))
+        .withColumn("coverage", F.col("covered") / F.col("n_pairs"))
     )
-    return merged.where(F.col("coverage") >= F.when(F.col("phrase"), 1.0).otherwise(min_coverage)).select(
+    return merged.where(F.col("coverage") >= least).select(
         "id", "text_hash", "label", "phrase", F.greatest("start", F.lit(0)).cast("long").alias("start"), "coverage"
     )
 

@@ -39,6 +39,25 @@ def test_notice_with_changed_words_is_found(spark):
     assert found[1]["label"] == "mit" and 0.7 < found[1]["coverage"] < 1
 
 
+def test_warranty_without_the_opening_sentence_is_found(spark):
+    mit = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+    THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+    OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    half = " ".join(mit.split()[:40])
+    found = licenses.license_matches(keyed(documents(spark, [prose(4, 30) + " " + mit, half]))).collect()
+    assert [(r["id"], r["label"], r["coverage"]) for r in found] == [(0, "mit", 1.0)]
+
+
+def test_notice_of_any_length(spark):
+    text = " ".join(f"w{i} of the" for i in range(700))
+    changed = text.replace("w500 ", "").replace("w90 of", "w90 out of")
+    notices = (licenses.Notice("long", text),)
+    docs = keyed(documents(spark, [prose(5, 20) + " " + text, changed, text[:len(text) // 2], "of the " * 900]))
+    found = {r["id"]: r["coverage"] for r in licenses.license_matches(docs, notices).collect()}
+    assert set(found) == {0, 1} and found[0] == 1.0 and 0.99 < found[1] < 1
+
+
 def test_repeated_ids_keep_their_own_result(spark, scratch):
     rows = [(1, "mit license"), (1, "plain"), (None, "apache license"), (None, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
