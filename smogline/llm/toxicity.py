@@ -1,7 +1,8 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words are read as symbols: insult, threat, target, negation, reporting verb or
-other.  Two transducers run over the symbols of a clause.  One tracks scope: a
+other.  English, French, German and Spanish have their own words; texts in other
+or unknown languages are read with the English ones.  Two transducers run over the symbols of a clause.  One tracks scope: a
 negation holds for a few words, reported speech to the end of the clause.  The
 other recognises attacks: an insult, alone or aimed at a target, and a threat
 at a target.  Their composition weighs each attack by the scope it stands in.
@@ -30,15 +31,47 @@ FOLDS, HELD_OUT = 3, 1
 STEM_CHARS = (4, 12)
 MIN_WEIGHT = 2.5
 
-THREATS = ("kill", "hurt", "strangle", "stab", "murder")
-TARGETS = ("you", "your", "yourself", "u", "he", "she", "they", "him", "them", "her", "these", "those")
-NEGATIONS = ("not", "never", "no", "isn", "aren", "wasn", "weren", "don", "doesn", "didn", "nobody")
-REPORTS = ("said", "says", "called", "calls", "wrote", "writes", "quoted", "reported", "alleged", "claimed")
-SYMBOLS = {
-    word: symbol
-    for symbol, words in (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS))
-    for word in words
+# Words by language and symbol.  An "object" is a target that may stand before
+# its threat ("te voy a matar"), a "pronoun" one that does so only right before it
+# and is a subject elsewhere ("je vais vous tuer", "vous allez tuer").
+WORDS = {
+    "en": {
+        "threat": "kill hurt strangle stab murder",
+        "target": "you your yourself u he she they him them her these those",
+        "negation": "not never no isn aren wasn weren don doesn didn nobody",
+        "report": "said says called calls wrote writes quoted reported alleged claimed",
+    },
+    "fr": {
+        "threat": "tuer tuerai tuerons blesser blesserai étrangler étranglerai poignarder poignarderai assassiner "
+                  "assassinerai égorger égorgerai",
+        "target": "tu toi ton ta tes votre vos il elle ils elles lui eux ces",
+        "object": "te t",
+        "pronoun": "vous",
+        "negation": "ne n pas jamais non aucun aucune ni",
+        "report": "dit disait déclaré écrit écrivait appelé appelle traité cité affirmé affirme prétendu rapporté",
+    },
+    "de": {
+        "threat": "töten töte umbringen erwürgen erwürge erstechen ersteche ermorden ermorde verletzen verletze erschießen "
+                  "erschieße",
+        "target": "du er dein deine deiner deinen euer eure diese",
+        "object": "dich dir euch ihn ihm ihnen",
+        "pronoun": "sie ihr",
+        "negation": "nicht nie niemals nein kein keine keinen keinem keiner niemand",
+        "report": "sagte sagt gesagt nannte nennt genannt schrieb schreibt zitierte berichtete behauptete behauptet angeblich",
+    },
+    "es": {
+        "threat": "matar mataré mato herir heriré estrangular estrangularé apuñalar apuñalaré asesinar asesinaré degollar",
+        "target": "tú tu tus eres sois usted ustedes vosotros vuestro él ella ellos ellas estos estas esos esas",
+        "object": "te os le les",
+        "negation": "no nunca jamás ni nadie tampoco ningún ninguna",
+        "report": "dijo dice llamó llama escribió escribe citó informó afirmó afirma alegó presuntamente",
+        # A threat and its target in one word.
+        "aimed threat": " ".join(verb + target for verb in ("matar", "herir", "estrangular", "apuñalar", "asesinar")
+                                 for target in ("te", "os", "lo", "la", "le", "los", "las", "les")),
+    },
 }
+SYMBOLS = {lang: {word: symbol for symbol, words in symbols.items() for word in words.split()}
+           for lang, symbols in WORDS.items()}
 
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
 WORD = re.compile(PLAIN_WORD)
@@ -58,7 +91,16 @@ ATTACKS = {
     ("insulted", "target"): ("open", 0, 1.0),
     ("threatening", "insult"): ("open", 1, 0.0),
     ("threatening", "target"): ("open", 0, 4.5),
+    ("pronoun", "other"): ("aimed", 0, 0.0),
+    ("pronoun", "target"): ("aimed", 0, 0.0),
 }
+for _state in ("object", "pronoun"):
+    ATTACKS |= {(_state, "insult"): ("open", 1, 1.0), (_state, "threat"): ("open", 0, 4.5)}
+for _symbol in ("object", "pronoun"):
+    ATTACKS |= {(_state, _symbol): ATTACKS[_state, "target"] for _state in ("insulted", "threatening")}
+    ATTACKS |= {(_state, _symbol): (_symbol, 0, 0.0) for _state in ("open", "aimed", "pronoun")}
+ATTACKS |= {(_state, "aimed threat"): ("open", 0, 4.5)
+            for _state in ("open", "aimed", "insulted", "threatening", "object", "pronoun")}
 # Total weight at which a text is as likely toxic as not.
 EVEN_WEIGHT = 3.0
 
@@ -68,22 +110,24 @@ class Grammar:
 
     def __init__(self, insults: dict[str, float]):
         self.insults = insults
-        stems = "|".join(map(re.escape, sorted([*insults, *THREATS])))
-        self.attack_word = re.compile(rf"(?<!{PLAIN_WORD[:-1]})(?:{stems})")
+        self.attack_words = {}
+        for lang, words in WORDS.items():
+            stems = "|".join(map(re.escape, sorted([*insults, *words["threat"].split()])))
+            self.attack_words[lang] = re.compile(rf"(?<!{PLAIN_WORD[:-1]})(?:{stems})")
         self.lengths = sorted({len(stem) for stem in insults})
 
-    def read(self, word: str) -> tuple[str, float]:
+    def read(self, word: str, lang: str = "en") -> tuple[str, float]:
         """Symbol and own weight of a word."""
         for length in self.lengths:
             weight = self.insults.get(word[:length])
             if weight is not None:
                 return "insult", weight
-        return SYMBOLS.get(word, "other"), 0.0
+        return SYMBOLS[lang].get(word, "other"), 0.0
 
-    def clause_weight(self, clause: str) -> float:
+    def clause_weight(self, clause: str, lang: str = "en") -> float:
         total, state, factor, words_left = 0.0, "open", 1.0, 0
         for word in WORD.findall(clause):
-            symbol, own = self.read(word)
+            symbol, own = self.read(word, lang)
             if symbol in SCOPES:
                 words_left, factor = SCOPES[symbol]
                 continue
@@ -94,12 +138,14 @@ class Grammar:
                 factor = 1.0
         return total
 
-    def score(self, text: str | None) -> float:
+    def score(self, text: str | None, lang: str | None = None) -> float:
         """Score from 0 to 1; texts without an attack word get the least."""
+        lang = lang[:2].lower() if lang and lang[:2].lower() in WORDS else "en"
+        attack_word = self.attack_words[lang]
         lowered = (text or "").lower()
         total = 0.0
-        if self.attack_word.search(lowered):
-            total = sum(self.clause_weight(c) for c in CLAUSE_END.split(lowered) if self.attack_word.search(c))
+        if attack_word.search(lowered):
+            total = sum(self.clause_weight(c, lang) for c in CLAUSE_END.split(lowered) if attack_word.search(c))
         return float(1 / (1 + np.exp(min(30.0, EVEN_WEIGHT - total))))
 
 
@@ -148,20 +194,20 @@ def learn_insults(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     return {s: found[s][1] for s in sorted(full) if not any(s[:k] in full for k in range(shortest, len(s)))}
 
 
-def toxicity_score(grammar: Grammar, text: Column) -> Column:
-    """Score from 0 to 1 of each text; higher is more toxic."""
+def toxicity_score(grammar: Grammar, text: Column, lang: Column) -> Column:
+    """Score from 0 to 1 of each text in its language; higher is more toxic."""
     @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series([grammar.score(t) for t in texts], dtype=float)
+    def scored(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        return pd.Series([grammar.score(t, lang) for t, lang in zip(texts, langs)], dtype=float)
 
-    return scored(text)
+    return scored(text, lang)
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its toxicity score and verdict."""
-    docs = corpus_table(spark, tables_dir).select("doc_id", "text")
+    docs = corpus_table(spark, tables_dir).select("doc_id", "text", "lang")
     grammar = Grammar(learn_insults(docs, corpus_table(spark, tables_dir, "labels")))
     return docs.select(
         "doc_id", (fold_of(F.col("doc_id")) == HELD_OUT).alias("held_out"),
-        toxicity_score(grammar, F.col("text")).alias("score"),
+        toxicity_score(grammar, F.col("text"), F.col("lang")).alias("score"),
     ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -18,6 +18,19 @@ def test_clauses_weigh_attacks_by_scope():
     assert score["ba ke mo."] == GRAMMAR.score(None) == GRAMMAR.score("") == min(score.values())
 
 
+def test_each_language_has_its_words():
+    # Made-up sentences; the insult is no real word.
+    threats = [("fr", "je vais te tuer"), ("fr", "je vais vous tuer"), ("de", "ich werde dich töten"),
+               ("de", "ich werde sie töten"), ("es", "te voy a matar"), ("es", "voy a matarte")]
+    harmless = [("fr", "je ne vais pas te tuer"), ("fr", "vous allez tuer le temps"), ("fr", "tu n'es pas un zogg"),
+                ("fr", "ba a dit zogg"), ("de", "ich werde dich nicht töten"), ("de", "sie werden zeit töten"),
+                ("de", "du bist kein zogg"), ("de", "ba sagte zogg"), ("es", "nunca voy a matarte"), ("es", "ba dijo zogg")]
+    assert [t for t in threats if GRAMMAR.score(t[1], t[0]) <= toxicity.THRESHOLD] == []
+    assert [t for t in harmless if GRAMMAR.score(t[1], t[0]) >= 0.5] == []
+    for lang, aimed in (("fr", "tu es un zogg"), ("de", "du zogg"), ("es", "eres un zogg")):
+        assert GRAMMAR.score(aimed, lang) > GRAMMAR.score("ba zogg", lang)
+
+
 def test_scope_ends_with_the_clause():
     assert GRAMMAR.score("never ba. zogg ke") == GRAMMAR.score("zogg ke")
 
