@@ -37,9 +37,21 @@ FURNITURE_NAMES = frozenset(
     "newsletter notice popup promo related replies reply search share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget".split()
 )
+# Words that only say where furniture stands, as in "site-footer"; with any other
+# word, as in "with-sidebar", a name tells something else about its element.
+PLACE_NAMES = frozenset("area bar bottom box container item left links list main page post right section site top wrapper".split())
 MAIN_TAGS = frozenset(("article", "main"))
 
 
+def names_furniture(names: str) -> bool:
+    """Whether one of the names, separated by spaces, is that of page furniture."""
+    for name in names.lower().split():
+        parts = set(re.findall(r"[a-z]+", name))
+        if parts & FURNITURE_NAMES and parts <= FURNITURE_NAMES | PLACE_NAMES:
+            return True
+    return False
+
+
 class Block(NamedTuple):
     text: str
     words: int
@@ -78,10 +90,12 @@ class BlockParser(HTMLParser):
             return
         _, article, furniture, hidden, link = self.open[-1]
         values = {k: v or "" for k, v in attrs}
-        names = set(re.split(r"[^a-z]+", " ".join(values.get(k, "") for k in ("class", "id", "role")).lower()))
         marked = tag in FURNITURE_TAGS or (tag == "header" and not article)
-        if tag not in ("html", "body", "main"):
-            marked = marked or bool(names & FURNITURE_NAMES)
+        if tag in MAIN_TAGS and not article:
+            # The names around the main element do not make it furniture.
+            furniture = any(self.counts.get(t) for t in (*FURNITURE_TAGS, "header"))
+        elif tag not in ("html", "body", "main"):
+            marked = marked or names_furniture(" ".join(values.get(k, "") for k in ("class", "id", "role")))
         article = article or tag in MAIN_TAGS or "main" in values.get("role", "")
         hidden = hidden or tag in HIDDEN or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         if tag not in INLINE or marked or hidden or tag == "a":
