@@ -29,6 +29,7 @@ from smogline.sources.fetch import Transport, http_transport, request_plan
 from smogline.sources.files import landed_from_files
 from smogline.sources.landed import of_source, read_table
 from smogline.sources.landing import land, read_landing
+from smogline.sources.salvage import salvage
 
 
 LOG = logging.getLogger("smogline")
@@ -472,6 +473,21 @@ def clean_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_files.clean_file_report(read_table(spark, tables_dir, "clean_lines"))
 
 
+def salvage_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every complete record of earlier clean files, also of cut-off arrays, with
+    its lines; the files in which text was lost are logged by number and can be
+    listed with ``damaged_clean_files``."""
+    found = salvage(read_table(spark, tables_dir, "clean_lines"))
+    LOG.warning("clean files: text lost in %d files", found.files.where("lost_from IS NOT NULL").count())
+    return found.records
+
+
+def damaged_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier clean files in which text was lost, with the first such line."""
+    files = salvage(read_table(spark, tables_dir, "clean_lines")).files
+    return files.where("lost_from IS NOT NULL").select("file_name", "lost_from")
+
+
 def etl_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily entry point on landed data: snapshot, clean files, read
     back, append to the warehouse; one status row."""

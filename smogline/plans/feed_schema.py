@@ -16,8 +16,13 @@ TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "nu
 
 def fields_of(body: str) -> list[dict[str, str]]:
     """Each distinct path and type inside a JSON document.  Keys are joined by a
-    dot and ``[]`` stands for entering an array."""
-    found, waiting = set(), [("", json.loads(body, parse_int=float))]
+    dot and ``[]`` stands for entering an array.  Text that is no document, or a
+    single value, has none."""
+    try:
+        document = json.loads(body, parse_int=float)
+    except (ValueError, RecursionError):
+        return []
+    found, waiting = set(), [("", document)] if isinstance(document, (dict, list)) else []
     while waiting:
         path, value = waiting.pop()
         if isinstance(value, dict):

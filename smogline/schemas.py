@@ -14,8 +14,7 @@ from pyspark.sql import types as T
 D = T.DoubleType()
 S = T.StringType()
 
-# Name of the column that ``from_json`` fills with the body text when the body
-# is not valid JSON.
+# Name of the column that ``from_json`` fills with text that is not valid JSON.
 CORRUPT = "_corrupt_record"
 
 # The seven air variables requested from the air service, in request order.
@@ -86,8 +85,8 @@ ENVELOPE_FIELDS = [
 
 
 def with_envelope(*fields) -> T.StructType:
-    """Envelope fields, the given block fields and the corrupt-record column."""
-    return _struct(ENVELOPE_FIELDS + list(fields) + [(CORRUPT, S)])
+    """Envelope fields and the given block fields."""
+    return _struct(ENVELOPE_FIELDS + list(fields))
 
 
 ENVELOPE = with_envelope()
@@ -180,7 +179,6 @@ STATION = _struct(
                 ]
             ),
         ),
-        (CORRUPT, S),
     ]
 )
 

@@ -3,8 +3,7 @@
 The landed table (or landing area) is the system of record of the extract
 jobs.  Readers here select rows by source, drop repeated landings of the
 same response and parse bodies with the declared feed schemas.  A body is
-*readable* when it parses as a JSON object; the corrupt-record column of
-``from_json`` tells readable from truncated or otherwise broken bodies.
+*readable* when all of it is one JSON object.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from smogline.schemas import CORRUPT, REQUEST_KEY, SOURCE_SCHEMAS
 # Columns of a parsed document besides ``doc`` and ``readable``.
 DOCUMENT_KEYS = ["source", "run_stamp", "location_id", "start_date", "end_date"]
 
-PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,23 +41,35 @@ def distinct_requests(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(REQUEST_KEY)
 
 
+def json_values(text: Column, value_type: T.DataType) -> Column:
+    """The JSON value that makes up all of ``text``, in an array of its own;
+    null for anything else: broken or cut-off text, several values, or a value
+    with text after it.  The token ``NaN`` counts as a number.
+
+    ``from_json`` stops after the first value, so the text is parsed inside a
+    frame whose end must be reached."""
+    frame = T.StructType([
+        T.StructField("v", T.ArrayType(value_type)), T.StructField("end", T.BooleanType()), T.StructField(CORRUPT, T.StringType()),
+    ])
+    framed = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":true}')), frame, PERMISSIVE)
+    # The lambda reads the parse through its variable, so it is evaluated once.
+    whole = F.filter(F.array(framed), lambda p: p[CORRUPT].isNull() & p["end"] & (F.size(p["v"]) == 1))
+    return F.get(F.transform(whole, lambda p: p["v"]), F.lit(0))
+
+
 def parsed(body: Column, schema: T.StructType) -> Column:
-    """The body parsed with ``schema``; broken bodies fill the corrupt column."""
-    return F.from_json(body, schema, PERMISSIVE)
+    """The body parsed with ``schema``; null unless it is one JSON object."""
+    return F.get(json_values(body, schema), F.lit(0))
 
 
 def readable(doc: Column) -> Column:
-    """True when a parsed body was a valid JSON object.
-
-    ``doc`` appears once in the expression (the lambda reads it through its
-    variable), so a parse passed in directly is evaluated once, not once per
-    condition."""
-    return F.exists(F.array(doc), lambda d: d.isNotNull() & d[CORRUPT].isNull())
+    """True when a parsed body was a valid JSON object."""
+    return doc.isNotNull()
 
 
 def is_valid_json(body: Column) -> Column:
-    """True when the text parses as a JSON object (any content)."""
-    return F.coalesce(readable(parsed(body, T.StructType([T.StructField(CORRUPT, T.StringType())]))), F.lit(False))
+    """True when the text is one JSON value of any kind."""
+    return json_values(body, T.StringType()).isNotNull()
 
 
 def _is_series(schema: T.StructType) -> bool:

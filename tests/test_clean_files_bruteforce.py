@@ -39,7 +39,7 @@ def brute_force(lines_by_file: dict[str, list[str]]):
         ndjson += len(objects)
         if fmt is None:
             fmt, records = ("lines" if all_objects else "broken"), objects
-        if fmt == "lines":
+        if not "\n".join(lines).lstrip().startswith("["):
             line_records += len(objects)
         if fmt == "array":
             array_records += len(records)

@@ -88,7 +88,8 @@ def test_line_reader_and_reload(spark):
     assert scan.corrupt_lines.collect()[0]["corrupt_lines"] == 8
     rows = clean_files.reload_records(clean_lines(spark, FILES)).collect()
     got = {(r["location_id"], r["city"], r["aqi"], r["aqi_eu"], str(r["timestamp"])) for r in rows}
-    assert got == {(None, "Paris", 29, None, "2025-01-01 10:00:00"), (1, None, None, 21, "2025-01-01 10:00:00")}
+    assert got == {(None, "Paris", 29, None, "2025-01-01 10:00:00"), (1, None, None, 21, "2025-01-01 10:00:00"),
+                   (2, None, None, None, "None")}
 
 
 def test_scan_raw_needs_the_source_and_counts_unreadable(spark):
