@@ -19,12 +19,13 @@ sources share a queue; an empty table gives no pieces.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,53 +41,36 @@ ID_BYTES = 4
 # Queues are ordered by a hash of 64 bits and summed in blocks of this width.
 BLOCK = 1 << 50
 
-# Byte-level tokenizers never join the text before a single space with that after it.
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
-KEPT_WORDS, KEPT_CHARS = 500_000, 40
-
-
-class WordIds(dict):
-    """Token ids of words as little-endian 32-bit numbers, encoded when first
-    asked for."""
-
-    def __init__(self, tokenizer_path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        # Names of special tokens inside a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= KEPT_CHARS:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+# How texts are split before byte pairs are merged.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer_path: str) -> WordIds:
-    return WordIds(tokenizer_path)
+def encoding(ranks_path: str) -> tiktoken.Encoding:
+    """The tokenizer of a file of byte pairs: per line, a token in Base64 and its
+    rank, which is its id."""
+    with open(ranks_path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte pairs", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_ids(text: str | None, known: WordIds, end_id: int = END_ID) -> bytes:
-    """Ids of a text and the end token, as little-endian 32-bit numbers."""
-    words = WORD_START.split(text) if text else []
-    return b"".join([*map(known.__getitem__, words), end_id.to_bytes(ID_BYTES, "little")])
+def token_ids(text: str | None, known: tiktoken.Encoding, end_id: int = END_ID) -> bytes:
+    """Ids of a text and the end token, as little-endian 32-bit numbers.  Names of
+    special tokens inside a text are ordinary text."""
+    return np.array([*known.encode_ordinary(text or ""), end_id], dtype="<u4").tobytes()
 
 
-def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
+def tokenized(docs: DataFrame, ranks_path: str, end_id: int = END_ID) -> DataFrame:
     """``docs`` (``id``, ``source``, ``text``) with ``ids`` in place of the text
     and ``row``, a number of each row."""
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        known = word_ids(tokenizer_path)
+        known = encoding(ranks_path)
         return pd.Series([token_ids(t, known, end_id) for t in texts], dtype=object)
 
     return stored(docs.select(
         F.monotonically_increasing_id().alias("row"), "id", "source", F.xxhash64("id", "text").alias("place"), ids("text").alias("ids")
-    ).withColumn("tokens", (F.octet_length("ids") / ID_BYTES).cast("long")), "token-ids")
+    ).withColumn("tokens", (F.octet_length("ids") / ID_BYTES).cast("long")), "token-ids", compression="zstd")
 
 
 def turns(sizes: DataFrame, weights: dict[str, float] | None, length: int) -> DataFrame:
@@ -121,7 +105,7 @@ def turns(sizes: DataFrame, weights: dict[str, float] | None, length: int) -> Da
     )
 
 
-def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, weights: dict[str, float] | None = None,
+def pack(docs: DataFrame, ranks_path: str, length: int = SEQUENCE_TOKENS, weights: dict[str, float] | None = None,
          end_id: int = END_ID) -> DataFrame:
     """The pieces of ``docs`` (``id``, ``source``, ``text``) in their sequences.
 
@@ -130,7 +114,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, we
     ``offset`` (in the sequence).  ``weights`` gives target shares by source;
     sources that it lacks, or all without it, have their share of all tokens,
     which lasts until the end."""
-    tokens = tokenized(docs, tokenizer_path, end_id)
+    tokens = tokenized(docs, ranks_path, end_id)
     pieces = stored(turns(tokens.select("row", "source", "place", "tokens"), weights, length), "pack-turns")
     rounds = pieces.groupBy("turn").agg(F.sum("size").alias("size")).withColumn("stream", F.lit(0))
     before = with_totals_before(rounds, "stream", "turn", ["size"]).select("turn", "size_before")
@@ -157,11 +141,11 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, we
 
 def packing_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document with its place in the packed sequences.
-    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; by default the folder that the
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken``; by default the folder that the
     environment variable ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = corpus_table(spark, tables_dir).select(F.col("doc_id").alias("id"), "source", "text")
-    return pack(docs, f"{folder.rstrip('/')}/byte_bpe_50k.json").select(
+    return pack(docs, f"{folder.rstrip('/')}/byte_bpe_50k.tiktoken").select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / ID_BYTES).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
     )

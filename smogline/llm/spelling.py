@@ -4,8 +4,9 @@ Two words are near if one inserted, deleted or replaced character turns one into
 the other.  That changes the letter counts of a word by a squared distance of at
 most two.  Words are dealt into blocks by length, and one matrix product of
 the letter counts of two blocks gives all distances between them.  Only blocks of
-equal or adjacent length are compared, and only the few pairs within the distance
-are looked at letter by letter.
+equal or adjacent length are compared, there only words whose letters fall into a
+few classes alike, and only the few pairs within the distance are looked at letter
+by letter.
 
 The usual form of a word is its most frequent near word, if that is much more
 frequent; forms are followed to the last one, the root.
@@ -33,6 +34,8 @@ MIN_CHARS, MIN_COUNT = 6, 5
 FORM_RATIO = 5
 # Words in a block, and rows of a block multiplied at a time.
 BLOCK_WORDS, ROWS = 16_384, 512
+# Classes of letters whose totals are compared before the letters themselves.
+CLASSES = 4
 
 CELL = ["length", "block", "other_length", "other_block"]
 
@@ -61,18 +64,48 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a != b and a[at + (len(a) == len(b)):] == b[at + 1:]
 
 
+def distance_factors(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product holds all squared distances between rows."""
+    squares, ones = (counts * counts).sum(axis=1, keepdims=True), np.ones((len(counts), 1), counts.dtype)
+    return np.hstack([counts, squares, ones]), np.hstack([-2 * counts, ones, squares])
+
+
 def near_in(left: list[str], right: list[str]) -> Iterator[tuple[int, int]]:
-    """Places of the near words in two blocks; ``right`` has words as long as
-    those of ``left`` or one longer."""
+    """Places of the near words in two blocks, each of words of one length;
+    those of ``right`` are as long as those of ``left`` or one longer.
+
+    Letters are dealt into a few classes.  An edit adds one letter to a class or
+    moves one between two, so a word is compared only with those whose class
+    totals differ like that."""
     counts = letter_counts(left + right)
-    a, b = counts[:len(left)], counts[len(left):]
-    squares_a, squares_b = (a * a).sum(axis=1), (b * b).sum(axis=1)
-    for first in range(0, len(left), ROWS):
-        rows = slice(first, first + ROWS)
-        distances = squares_a[rows, None] + squares_b - 2 * (a[rows] @ b.T)
-        for i, j in np.argwhere(distances <= 2).tolist():
-            if one_edit_apart(left[first + i], right[j]):
-                yield first + i, j
+    by_use = np.argsort(-counts.sum(axis=0), kind="stable")
+    classes = np.zeros((counts.shape[1], CLASSES), dtype=counts.dtype)
+    classes[by_use, np.arange(counts.shape[1]) % CLASSES] = 1
+    totals = (counts @ classes).astype(int)
+    rows, columns = distance_factors(counts)
+    rows, columns = rows[:len(left)], columns[len(left):]
+
+    def groups(part: np.ndarray) -> dict[tuple, np.ndarray]:
+        order = np.lexsort(part.T)
+        cuts = np.flatnonzero((np.diff(part[order], axis=0) != 0).any(axis=1)) + 1
+        return {tuple(part[places[0]].tolist()): places for places in np.split(order, cuts)}
+
+    units = np.eye(CLASSES, dtype=int)
+    added = [units[i] for i in range(CLASSES)]
+    moved = [np.zeros(CLASSES, dtype=int), *[units[i] - units[j] for i in range(CLASSES) for j in range(CLASSES) if i != j]]
+    steps = moved if len(left[0]) == len(right[0]) else added
+    others = groups(totals[len(left):])
+    for total, places in groups(totals[:len(left)]).items():
+        found = [others[key] for key in (tuple((step + total).tolist()) for step in steps) if key in others]
+        if not found:
+            continue
+        beside = np.concatenate(found)
+        compared = columns[beside].T
+        for first in range(0, len(places), ROWS):
+            own = places[first:first + ROWS]
+            for i, j in np.argwhere(rows[own] @ compared <= 2).tolist():
+                if one_edit_apart(left[own[i]], right[beside[j]]):
+                    yield own[i], beside[j]
 
 
 def _near_in_cell(cell: pd.DataFrame) -> pd.DataFrame:

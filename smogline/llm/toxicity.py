@@ -1,15 +1,18 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words are read as symbols: insult, threat, target, negation, reporting verb or
-other.  English, French, German and Spanish have their own words; texts in other
-or unknown languages are read with the English ones.  Two transducers run over the symbols of a clause.  One tracks scope: a
+other.  English, French, German and Spanish have their own words; a text is read
+with those of the language that most of its common words belong to, else with the
+English ones.  Two transducers run over the symbols of a clause.  One tracks scope: a
 negation holds for a few words, reported speech to the end of the clause.  The
 other recognises attacks: an insult, alone or aimed at a target, and a threat
 at a target.  Their composition weighs each attack by the scope it stands in.
 
 The insults are learned from labelled texts as word beginnings, so that their
-inflected forms count too.  Null and empty texts have no clauses and get the
-lowest score.  Without labels only threats are recognised.
+inflected forms count too; shorter insults are learned as whole words.  Null and
+empty texts have no clauses and get the
+lowest score.  Without labels only threats are recognised.  Repeated rows get
+equal scores, an empty table none.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ from smogline.llm.common import PLAIN_WORD, corpus_table, words_of
 SAMPLE_ROWS = 12000
 THRESHOLD = 0.7
 FOLDS, HELD_OUT = 3, 1
-# Lengths of the word beginnings that are tried as insults.
+# Lengths of the word beginnings that are tried as insults.  A shorter word is
+# tried as a whole, with WHOLE after it.
 STEM_CHARS = (4, 12)
+WHOLE = "$"
 MIN_WEIGHT = 2.5
 
 # Words by language and symbol.  An "object" is a target that may stand before
@@ -73,6 +78,16 @@ WORDS = {
 SYMBOLS = {lang: {word: symbol for symbol, words in symbols.items() for word in words.split()}
            for lang, symbols in WORDS.items()}
 
+# Frequent words that tell a text's language.
+COMMON = {
+    "en": "the of and to in is that was for it with as i on be at by this are have will from or an we but",
+    "fr": "le la les de des et est un une dans que qui je pour pas sur avec ce au du sont vais nous mais par",
+    "de": "der die das und ist in den von zu mit ich auf für ein eine werde dem des im auch sich wir aber bist sind",
+    "es": "el la los las de que y en un una es por con para voy se del al lo como más yo su son pero está",
+}
+LANGUAGE_WORDS = {lang: frozenset([*words.split(), *SYMBOLS[lang]]) for lang, words in COMMON.items()}
+KNOWN_WORDS = frozenset().union(*LANGUAGE_WORDS.values())
+
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
 WORD = re.compile(PLAIN_WORD)
 
@@ -105,21 +120,27 @@ ATTACKS |= {(_state, "aimed threat"): ("open", 0, 4.5)
 EVEN_WEIGHT = 3.0
 
 
+def language_of(text: str) -> str:
+    """Language that most of the words belong to that any language knows."""
+    known = [word for word in WORD.findall(text) if word in KNOWN_WORDS]
+    return max(LANGUAGE_WORDS, key=lambda lang: sum(word in LANGUAGE_WORDS[lang] for word in known))
+
+
 class Grammar:
     """The composed transducers with a set of insult stems and their weights."""
 
     def __init__(self, insults: dict[str, float]):
         self.insults = insults
-        self.attack_words = {}
-        for lang, words in WORDS.items():
-            stems = "|".join(map(re.escape, sorted([*insults, *words["threat"].split()])))
-            self.attack_words[lang] = re.compile(rf"(?<!{PLAIN_WORD[:-1]})(?:{stems})")
-        self.lengths = sorted({len(stem) for stem in insults})
+        letter = PLAIN_WORD[:-1]
+        threats = [word for symbols in SYMBOLS.values() for word, symbol in symbols.items() if symbol.endswith("threat")]
+        stems = [re.escape(stem.removesuffix(WHOLE)) + f"(?!{letter})" * stem.endswith(WHOLE) for stem in sorted([*insults, *threats])]
+        self.attack_word = re.compile(rf"(?<!{letter})(?:{'|'.join(stems)})")
+        self.lengths = sorted({len(stem) for stem in insults if not stem.endswith(WHOLE)})
 
     def read(self, word: str, lang: str = "en") -> tuple[str, float]:
         """Symbol and own weight of a word."""
-        for length in self.lengths:
-            weight = self.insults.get(word[:length])
+        for stem in (word + WHOLE, *(word[:length] for length in self.lengths)):
+            weight = self.insults.get(stem)
             if weight is not None:
                 return "insult", weight
         return SYMBOLS[lang].get(word, "other"), 0.0
@@ -138,14 +159,12 @@ class Grammar:
                 factor = 1.0
         return total
 
-    def score(self, text: str | None, lang: str | None = None) -> float:
+    def score(self, text: str | None) -> float:
         """Score from 0 to 1; texts without an attack word get the least."""
-        lang = lang[:2].lower() if lang and lang[:2].lower() in WORDS else "en"
-        attack_word = self.attack_words[lang]
-        lowered = (text or "").lower()
-        total = 0.0
-        if attack_word.search(lowered):
-            total = sum(self.clause_weight(c, lang) for c in CLAUSE_END.split(lowered) if attack_word.search(c))
+        lowered, total = (text or "").lower(), 0.0
+        if self.attack_word.search(lowered):
+            lang = language_of(lowered)
+            total = sum(self.clause_weight(c, lang) for c in CLAUSE_END.split(lowered) if self.attack_word.search(c))
         return float(1 / (1 + np.exp(min(30.0, EVEN_WEIGHT - total))))
 
 
@@ -173,12 +192,13 @@ def learn_insults(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         F.concat(F.array(F.lit("")), "w").alias("before"), F.col("w").alias("word"))).alias("p"))
     shortest, longest = STEM_CHARS
     lengths = F.sequence(F.lit(shortest), F.least(F.char_length("p.word"), F.lit(longest)))
-    stems = pairs.where(F.char_length("p.word") >= shortest).select(
-        "doc_id", "toxic", "p.before", F.explode(F.transform(lengths, lambda n: F.substring("p.word", F.lit(1), n))).alias("stem")
-    )
+    tried = F.when(F.char_length("p.word") < shortest, F.array(F.concat("p.word", F.lit(WHOLE)))).otherwise(
+        F.transform(lengths, lambda n: F.substring("p.word", F.lit(1), n)))
+    # Words of the grammar and common words stand next to insults, but are none.
+    stems = pairs.where(~F.col("p.word").isin(sorted(KNOWN_WORDS))).select("doc_id", "toxic", "p.before", F.explode(tried).alias("stem"))
     n = chosen.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") != 1).alias("clean")).first()
     least = max(3, n["toxic"] // 200)
-    per_doc = stems.groupBy("stem", "doc_id").agg(F.first("toxic").alias("toxic"), F.first("before").alias("before"))
+    per_doc = stems.groupBy("stem", "doc_id").agg(F.max("toxic").alias("toxic"), F.min("before").alias("before"))
     counted = per_doc.groupBy("stem").agg(
         F.approx_count_distinct(F.when(F.col("toxic"), F.col("before"))).alias("contexts"),
         F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"),
@@ -194,20 +214,19 @@ def learn_insults(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     return {s: found[s][1] for s in sorted(full) if not any(s[:k] in full for k in range(shortest, len(s)))}
 
 
-def toxicity_score(grammar: Grammar, text: Column, lang: Column) -> Column:
-    """Score from 0 to 1 of each text in its language; higher is more toxic."""
+def toxicity_score(grammar: Grammar, text: Column) -> Column:
+    """Score from 0 to 1 of each text; higher is more toxic."""
     @F.pandas_udf("double")
-    def scored(texts: pd.Series, langs: pd.Series) -> pd.Series:
-        return pd.Series([grammar.score(t, lang) for t, lang in zip(texts, langs)], dtype=float)
+    def scored(texts: pd.Series) -> pd.Series:
+        return pd.Series([grammar.score(t) for t in texts], dtype=float)
 
-    return scored(text, lang)
+    return scored(text)
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its toxicity score and verdict."""
-    docs = corpus_table(spark, tables_dir).select("doc_id", "text", "lang")
+    docs = corpus_table(spark, tables_dir).select("doc_id", "text")
     grammar = Grammar(learn_insults(docs, corpus_table(spark, tables_dir, "labels")))
     return docs.select(
-        "doc_id", (fold_of(F.col("doc_id")) == HELD_OUT).alias("held_out"),
-        toxicity_score(grammar, F.col("text"), F.col("lang")).alias("score"),
+        "doc_id", (fold_of(F.col("doc_id")) == HELD_OUT).alias("held_out"), toxicity_score(grammar, F.col("text")).alias("score"),
     ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -27,8 +27,8 @@ def ids_of(tokenizer, text):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
-def test_words_have_the_ids_of_the_whole_text(tokenizer):
-    known = packing.WordIds(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+def test_ids_are_those_of_the_tokenizer_file(tokenizer):
+    known = packing.encoding(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
     for text in [*ODD_TEXTS, *ODD_SPACES, prose(1, 300)]:
         assert np.frombuffer(packing.token_ids(text, known), dtype="<u4").tolist() == ids_of(tokenizer, text)
 
@@ -63,7 +63,7 @@ def test_every_token_is_packed_once(spark, scratch, tokenizer):
 def test_sequences_hold_the_target_shares(spark, tokenizer):
     texts = [prose(i, 50 + i % 200) for i in range(900)]
     docs = documents(spark, texts, [["a", "a", "b"][i % 3] for i in range(900)]).selectExpr("doc_id AS id", "source", "text")
-    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
 
     def shares(weights, upto):
         rows = packing.pack(docs, path, 1024, weights).selectExpr("source", "sequence_id", "octet_length(ids) / 4 AS n").collect()
@@ -81,7 +81,7 @@ def test_sequences_hold_the_target_shares(spark, tokenizer):
 
 
 def test_repeated_rows_and_no_rows(spark, tokenizer):
-    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     rows = spark.createDataFrame([(1, None, "same text", 7)] * 3, "id long, source string, text string, row int")
     packed = packing.pack(rows, path).collect()
     assert len(packed) == 3 and {r["doc_tokens"] for r in packed} == {3}

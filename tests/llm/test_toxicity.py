@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from smogline.llm import toxicity
 from tests.conftest import data_dir
@@ -20,15 +21,36 @@ def test_clauses_weigh_attacks_by_scope():
 
 def test_each_language_has_its_words():
     # Made-up sentences; the insult is no real word.
-    threats = [("fr", "je vais te tuer"), ("fr", "je vais vous tuer"), ("de", "ich werde dich töten"),
-               ("de", "ich werde sie töten"), ("es", "te voy a matar"), ("es", "voy a matarte")]
-    harmless = [("fr", "je ne vais pas te tuer"), ("fr", "vous allez tuer le temps"), ("fr", "tu n'es pas un zogg"),
-                ("fr", "ba a dit zogg"), ("de", "ich werde dich nicht töten"), ("de", "sie werden zeit töten"),
-                ("de", "du bist kein zogg"), ("de", "ba sagte zogg"), ("es", "nunca voy a matarte"), ("es", "ba dijo zogg")]
-    assert [t for t in threats if GRAMMAR.score(t[1], t[0]) <= toxicity.THRESHOLD] == []
-    assert [t for t in harmless if GRAMMAR.score(t[1], t[0]) >= 0.5] == []
-    for lang, aimed in (("fr", "tu es un zogg"), ("de", "du zogg"), ("es", "eres un zogg")):
-        assert GRAMMAR.score(aimed, lang) > GRAMMAR.score("ba zogg", lang)
+    threats = ["I will kill you", "je vais te tuer", "je vais vous tuer", "ich werde dich töten", "ich werde sie töten",
+               "te voy a matar", "voy a matarte"]
+    harmless = ["I will not kill you", "je ne vais pas te tuer", "vous allez tuer le temps", "tu n'es pas un zogg", "ba a dit zogg",
+                "ich werde dich nicht töten", "sie werden zeit töten", "du bist kein zogg", "ba sagte zogg",
+                "nunca voy a matarte", "ba dijo zogg"]
+    assert [t for t in threats if GRAMMAR.score(t) <= toxicity.THRESHOLD] == []
+    assert [t for t in harmless if GRAMMAR.score(t) >= 0.5] == []
+    for aimed in ("tu es un zogg", "du bist ein zogg", "eres un zogg"):
+        assert GRAMMAR.score(aimed) > GRAMMAR.score("ba zogg")
+
+
+def test_score_does_not_depend_on_the_language_column(spark, scratch):
+    texts = ["I will kill you tonight", "ich werde dich töten", "ba ke mo", None]
+    for lang in ("en", "de", None):
+        docs = documents(spark, texts).withColumn("lang", F.lit(lang))
+        docs.write.parquet(f"{scratch}/{lang}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/{lang}/labels.parquet")
+    results = [sorted(toxicity.toxicity_report(spark, f"{scratch}/{lang}").collect()) for lang in ("en", "de", None)]
+    assert results[0] == results[1] == results[2]
+    assert [r["predicted"] for r in results[0]] == [1, 1, 0, 0]
+
+
+def test_short_insults_are_learned_as_whole_words(spark):
+    # "zog" is a made-up insult; "zogan" a harmless word that starts like it.
+    texts = [f"{prose(i, 30)} {prose(1000 + i, 1)[:-1]} zog ba" for i in range(60)] + [prose(i, 40) + " zogan" for i in range(200, 400)]
+    labels = spark.createDataFrame([(i, 1, int(i < 60)) for i in range(len(texts))], "doc_id long, quality int, toxic int")
+    found = toxicity.learn_insults(documents(spark, texts).select("doc_id", "text"), labels)
+    assert "zog$" in found
+    grammar = toxicity.Grammar(found)
+    assert grammar.score("you zog") > toxicity.THRESHOLD > grammar.score("you zogan")
 
 
 def test_scope_ends_with_the_clause():
@@ -58,3 +80,9 @@ def test_odd_texts_and_missing_labels(spark, scratch):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     rows = toxicity.toxicity_report(spark, scratch).collect()
     assert [r["predicted"] for r in rows] == [0] * len(ODD_TEXTS)
+
+
+def test_no_documents(spark, scratch):
+    documents(spark, []).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert toxicity.toxicity_report(spark, scratch).count() == 0
