@@ -91,7 +91,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.collect_list(F.struct("item_id", "item_hash", "item_words", "start")).alias("hits")
     )
     hit_docs = stored(hit_docs, "benchmark-hits")
-    hit_docs = broadcast_if_small(hit_docs, BROADCAST_ROWS // 10)
+    # A document may have any number of hits, so these are what is counted.
+    if (hit_docs.agg(F.sum(F.size("hits"))).first()[0] or 0) <= BROADCAST_ROWS // 10:
+        hit_docs = F.broadcast(hit_docs)
 
     same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
     words = keyed.join(hit_docs, same).select("id", "text_hash", "hits", _plain_words(F.col("text")).alias("w"))
@@ -129,7 +131,7 @@ def without_overlaps(docs: DataFrame, found: DataFrame, id_col: str = "doc_id",
     leaked = found.select(F.col("id").alias("_leaked_id"), F.col("text_hash").alias("_leaked_hash")).distinct()
     return docs.join(
         leaked,
-        docs[id_col].eqNullSafe(F.col("_leaked_id")) & (F.xxhash64(docs[text_col]) == F.col("_leaked_hash")),
+        docs[id_col].eqNullSafe(leaked["_leaked_id"]) & (F.xxhash64(docs[text_col]) == leaked["_leaked_hash"]),
         "left_anti",
     )
 

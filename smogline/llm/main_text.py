@@ -233,7 +233,7 @@ LABELLED_BLOCKS = np.array([
 ])
 
 
-def train_tree(rows: np.ndarray, max_depth: int = 5) -> float | tuple:
+def train_tree(rows: np.ndarray, max_depth: int = 8) -> float | tuple:
     """A decision tree: the share of main text at a leaf, else ``(feature,
     threshold, tree up to it, tree above it)``, split by least Gini impurity."""
     labels = rows[:, -1]
