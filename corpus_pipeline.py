@@ -30,16 +30,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     )
     first = F.min(F.struct(F.col("id").isNull(), F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))).alias("first")
     chosen = groups.groupBy("group").agg(first).select("first._id", "first._hash")
-    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left_semi")
+    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_id"]) & (text_hash == chosen["_hash"]), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])
 
 
-def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str,
+                            min_words: int = decontamination.MIN_WORDS) -> DataFrame:
+    """Documents that hold no benchmark passage of ``min_words`` words or more;
+    shorter ones are everyday phrases that many documents share."""
     found = decontamination.overlaps(
         docs.select(F.col("doc_id").alias("id"), "text"), corpus_table(spark, tables_dir, "benchmark")
     )
-    return decontamination.without_overlaps(docs, found)
+    return decontamination.without_overlaps(docs, found.where(F.col("item_words") >= min_words))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,8 +56,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     copies = mixing.mix(rows).where("copies > 0").groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.max("copies").cast("int").alias("_copies")
     )
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    return docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    same = docs["doc_id"].eqNullSafe(copies["_id"]) & (F.xxhash64(docs["text"]) == copies["_hash"])
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return docs.join(copies, same).select(F.explode(F.array_repeat(row, copies["_copies"])).alias("row")).select("row.*")
 
 
 STAGES = [
