@@ -19,11 +19,12 @@ from pyspark.sql import types as T
 
 from smogline.functions.records import json_record as record_of
 from smogline.functions.times import format_run_stamp
-from smogline.plans import analytics, etl, extract, history, model, monitoring, readings, snapshot, stations
+from smogline.plans import analytics, etl, extract, history, model, monitoring, readings, replay, snapshot, stations
 from smogline.plans.feed_schema import feed_schema as schema_report
 from smogline.schemas import HISTORY_COLUMNS, WAREHOUSE_SCHEMA
 from smogline.session import apply_adaptive_defaults, work_folder
-from smogline.sources import clean_files, warehouse
+from smogline.sources import batches, clean_files, compaction, warehouse
+from smogline.sources.feed_source import due_requests as daily_requests
 from smogline.sources.fetch import request_window as window_of
 from smogline.sources.fetch import Transport, http_transport, request_plan
 from smogline.sources.files import landed_from_files
@@ -407,6 +408,26 @@ def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landing(spark, folder)
 
 
+def compact_landing(spark: SparkSession, tables_dir: str, landing_dir: str | None = None,
+                    target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """The landed batch stored in a landing area whose small files are then merged;
+    rows, locations and body bytes of each run, read back.  Without ``landing_dir``
+    the area is a new one."""
+    folder = landing_dir or work_folder(spark, "landing")
+    land(_landed(spark, tables_dir), folder)
+    LOG.warning("%s: %d merged files", folder, compaction.compact(spark, folder, target_bytes))
+    return compaction.run_sizes(compaction.read_landing(spark, folder))
+
+
+def replay_runs(spark: SparkSession, tables_dir: str, table: str | None = None, clean_dir: str | None = None) -> DataFrame:
+    """The warehouse table rebuilt from all landed runs, each run loaded once, with
+    its clean files below ``clean_dir``.  Runs that ``table`` already has are
+    skipped; without ``table`` and ``clean_dir`` both are new folders."""
+    table = table or work_folder(spark, "warehouse_runs")
+    replay.replay_runs(_landed(spark, tables_dir), table, clean_dir or work_folder(spark, "clean"))
+    return batches.read_batches(spark, table)
+
+
 def _warehouse_copy(spark: SparkSession, tables_dir: str) -> str:
     table = work_folder(spark, "warehouse")
     warehouse.create_table(read_table(spark, tables_dir, "snapshot_log"), table)
@@ -540,6 +561,12 @@ def backfill_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume(landed, read_table(spark, tables_dir, "locations"), read_table(spark, tables_dir, "feeds"), run_time)
 
 
+def due_requests(spark: SparkSession, tables_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+    """Daily requests that no landed response answers, to be planned for the
+    ``feed`` data source."""
+    return daily_requests(*_registry(spark, tables_dir), _landed(spark, tables_dir), first_day, last_day)
+
+
 # Analytics ----------------------------------------------------------------
 
 def rolling_week_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
