@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from smogline.functions.records import json_record as record_of
 from smogline.functions.times import format_run_stamp
-from smogline.plans import analytics, etl, extract, history, model, monitoring, readings, replay, snapshot, stations
+from smogline.plans import analytics, etl, extract, history, instants, model, monitoring, readings, replay, series, snapshot, stations
 from smogline.plans.feed_schema import feed_schema as schema_report
 from smogline.schemas import HISTORY_COLUMNS, WAREHOUSE_SCHEMA
 from smogline.session import apply_adaptive_defaults, work_folder
@@ -614,6 +614,47 @@ def pm25_weather_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.pm25_weather_model(history_rows(spark, tables_dir))
 
 
+def pollution_by_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and wind direction, how often fine particulates are high."""
+    return analytics.pollution_by_wind(asof_nearest(spark, tables_dir))
+
+
+def neighbour_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current air reading with weather of its own or the nearest location."""
+    return instants.neighbour_weather(_landed(spark, tables_dir), read_table(spark, tables_dir, "locations"))
+
+
+def source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of station index values with the air service's levels."""
+    return instants.source_agreement(_landed(spark, tables_dir))
+
+
+def fill_hourly_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete hourly air series with short gaps filled; the mean error on hidden
+    hours can be had from ``filling_error``."""
+    return series.fill_hourly_gaps(series.observed_hours(hourly_latest_per_hour(spark, tables_dir)))
+
+
+def filling_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pollutant, how far filled hourly values are from hidden known ones."""
+    return series.filling_error(series.observed_hours(hourly_latest_per_hour(spark, tables_dir)))
+
+
+def range_statistics(spark: SparkSession, tables_dir: str, table: str | None = None, first_day: dt.date | None = None,
+                     last_day: dt.date | None = None) -> DataFrame:
+    """Statistics of hourly air levels over a range of days, from the daily
+    summaries in ``table``, which are first brought up to date.  Without
+    ``table`` they are built anew."""
+    table = table or work_folder(spark, "daily_summaries")
+    series.refresh_summaries(spark, _landed(spark, tables_dir), table)
+    return series.range_statistics(warehouse.read_parts(spark, table), first_day, last_day)
+
+
+def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lasting breaks in the daily pollutant levels of each location."""
+    return series.level_shifts(history.daily_means(hourly_latest_per_hour(spark, tables_dir).withColumn("date", F.to_date("time"))))
+
+
 # Further reports -----------------------------------------------------------
 
 def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,3 +143,18 @@ def weather_correlation(history: DataFrame) -> DataFrame:
     return rows.groupBy("location_id", "pollutant", "weather").agg(
         F.count(a).alias("days"), F.when(varied, correlation).alias("correlation")
     )
+
+
+SECTORS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
+
+
+def pollution_by_wind(readings: DataFrame, limit: float = DEFAULT_LIMIT) -> DataFrame:
+    """Per location and wind sector, air readings (``pm25``, ``winddirection``),
+    those with pm25 strictly above ``limit``, their share and the mean level."""
+    # Sectors are 45 degrees wide around their direction, so north begins at 337.5.
+    number = F.floor((F.pmod("winddirection", F.lit(360)) + 22.5) / 45) % len(SECTORS)
+    rows = readings.where(~F.isnan("pm25") & F.col("pm25").isNotNull() & F.col("winddirection").isNotNull())
+    sector = F.element_at(F.lit(SECTORS), (number + 1).cast("int"))
+    high = F.count_if(F.col("pm25") > limit)
+    return rows.groupBy("location_id", sector.alias("sector")).agg(
+        F.count(F.lit(1)).alias("readings"), high.alias("high"), (high / F.count(F.lit(1))).alias("share"), F.avg("pm25").alias("mean_pm25"))
