@@ -157,7 +157,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
         "fingerprint", "first_id", F.coalesce("group", "fingerprint").alias("group")
     )
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "group").select("fingerprint", "group", "component_id")
+    # Stored apart, so that the join may split a fingerprint that very many texts share.
+    named = stored(grouped.join(smallest, "group").select("fingerprint", "group", "component_id"), "near-names")
     return prints.join(named, "fingerprint")
 
 

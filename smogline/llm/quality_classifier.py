@@ -6,12 +6,15 @@ from the data.  A linear model on measurements of the text then minimises the
 non-negative unbiased risk of positive-unlabelled learning.
 
 The model is fitted on the driver from a bounded sample of measured texts and
-applied to every text on the executors.  Null and empty texts get a score like
-any other.  Without positive labels every score is 0.5.
+applied to every text on the executors.  The class prior comes from the scores of
+all texts outside the held-out fold.  Null and empty texts get a score like any
+other, repeated rows equal ones, an empty table none.  Without positive labels
+every score is 0.5.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +28,8 @@ from smogline.llm.common import corpus_table
 SAMPLE_ROWS = 8000
 THRESHOLD = 0.3
 FOLDS = 5
+# Scores are counted in this many steps for the class prior.
+SCORE_STEPS = 1000
 
 SYMBOLS = b"#*$%&|<>"
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -91,24 +96,30 @@ def _descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float, non_neg
     return Model(w[:-1], float(w[-1]), prior)
 
 
-def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray, counts: np.ndarray | None = None) -> float:
     """Share of positives among unlabelled scores: the least ratio of unlabelled
-    to positive mass above any threshold, with an allowance for small samples."""
+    to positive mass above any threshold, with an allowance for small samples.
+    ``counts`` tells how often each of the unlabelled scores occurs."""
+    counts = np.ones(len(unlabelled)) if counts is None else counts
     cuts = np.quantile(positive, np.linspace(0, 0.95, 60))
     above_p = np.array([(positive >= c).mean() for c in cuts])
-    above_u = np.array([(unlabelled >= c).mean() for c in cuts])
-    slack = np.sqrt(np.log(200) / 2) * (1 / np.sqrt(len(positive)) + 1 / np.sqrt(len(unlabelled)))
+    above_u = np.array([counts[unlabelled >= c].sum() / counts.sum() for c in cuts])
+    slack = np.sqrt(np.log(200) / 2) * (1 / np.sqrt(len(positive)) + 1 / np.sqrt(counts.sum()))
     best = np.argmin((above_u + slack) / above_p)
     return float(np.clip(above_u[best] / above_p[best], 0.05, 0.95))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray) -> Model:
-    """Model from measured positives and unlabelled texts."""
+def fit(positive: np.ndarray, unlabelled: np.ndarray,
+        count_scores: Callable[[Model], tuple[np.ndarray, np.ndarray]] | None = None) -> Model:
+    """Model from measured positives and unlabelled texts.
+
+    ``count_scores`` gives the scores of all unlabelled texts under a first
+    model, and how often each occurs; by default those of the sample count."""
     if not len(positive) or not len(unlabelled):
         return Model(np.zeros(len(FEATURES)), 0.0, 0.5)
     ranking = _descend(positive, unlabelled, 0.5, non_negative=False)
-    prior = class_prior(ranking.scores(positive), ranking.scores(unlabelled))
-    return _descend(positive, unlabelled, prior, non_negative=True)
+    scores, counts = count_scores(ranking) if count_scores else (ranking.scores(unlabelled), None)
+    return _descend(positive, unlabelled, class_prior(ranking.scores(positive), scores, counts), non_negative=True)
 
 
 def fold_of(id_col: Column, folds: int = FOLDS) -> Column:
@@ -135,9 +146,15 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("positive", measured("text").alias("x"))
     found = rows.toPandas()
     found = found.iloc[np.lexsort(np.array([*found["x"], ]).reshape(-1, len(FEATURES)).T)] if len(found) else found
+
+    def count_scores(model: Model) -> tuple[np.ndarray, np.ndarray]:
+        step = F.floor(quality_score(model, F.col("text")) * SCORE_STEPS)
+        steps = docs.where(fold_of(F.col("doc_id")) != 0).groupBy(step.alias("step")).count().toPandas()
+        return (steps["step"].to_numpy() + 0.5) / SCORE_STEPS, steps["count"].to_numpy()
+
     return fit(*[
         np.array([*found["x"][found["positive"] == kind]], dtype=float).reshape(-1, len(FEATURES)) for kind in (True, False)
-    ])
+    ], count_scores)
 
 
 def quality_score(model: Model, text: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.llm.common import corpus_table, count_kind, running_totals, spans_as_text, stored
+from smogline.session import path_exists, work_folder
 
 
 class Rule(NamedTuple):
@@ -148,11 +149,21 @@ def join_to_paths(versions: DataFrame, found: DataFrame) -> DataFrame:
     return versions.select("path", content_address(F.col("text")).alias("blob_id")).join(found, "blob_id", "left")
 
 
-def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_ledger(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger in ``ledger_dir`` lacks and add it there; returns the
+    whole ledger.  An absent one is created."""
+    spark = versions.sparkSession
+    known = spark.read.parquet(ledger_dir) if path_exists(spark, ledger_dir) else None
+    scan_unseen(versions, known, rules).write.mode("append").parquet(ledger_dir)
+    return spark.read.parquet(ledger_dir)
+
+
+def secret_report(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Per document, the number of secrets of each base kind, a digest of their
-    positions and all spans; written for a first scan, with no earlier ledger."""
+    positions and all spans.  With ``ledger_dir`` only contents that the ledger
+    there lacks are scanned; without it a new ledger is written."""
     versions = corpus_table(spark, tables_dir).select(F.col("doc_id").alias("path"), "text")
-    ledger = stored(scan_unseen(versions), "secret-ledger")
+    ledger = update_ledger(versions, ledger_dir or work_folder(spark, "secret-ledger"))
     base_kinds = [r.kind for r in BASE_RULES]
     found = findings(ledger)
     base = F.filter("found", lambda s: s["kind"].isin(base_kinds))
@@ -162,7 +173,8 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(spans_as_text(base), 256).alias("base_sha256"),
         spans_as_text(F.col("found")).alias("spans"),
     )
-    return join_to_paths(versions, digest).select(
+    # Stored apart, so that the join may split a content that very many paths share.
+    return join_to_paths(versions, stored(digest, "secret-findings")).select(
         F.col("path").alias("doc_id"),
         *[F.coalesce(f"n_{k}", F.lit(0).cast("long")).alias(f"n_{k}") for k in base_kinds],
         F.coalesce("base_sha256", F.sha2(F.lit(""), 256)).alias("base_sha256"),
