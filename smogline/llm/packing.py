@@ -21,9 +21,10 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
+from array import array
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -57,7 +58,11 @@ def encoding(ranks_path: str) -> tiktoken.Encoding:
 def token_ids(text: str | None, known: tiktoken.Encoding, end_id: int = END_ID) -> bytes:
     """Ids of a text and the end token, as little-endian 32-bit numbers.  Names of
     special tokens inside a text are ordinary text."""
-    return np.array([*known.encode_ordinary(text or ""), end_id], dtype="<u4").tobytes()
+    ids = array("I", known.encode_ordinary(text or ""))
+    ids.append(end_id)
+    if sys.byteorder == "big":
+        ids.byteswap()
+    return ids.tobytes()
 
 
 def tokenized(docs: DataFrame, ranks_path: str, end_id: int = END_ID) -> DataFrame:
@@ -135,7 +140,8 @@ def pack(docs: DataFrame, ranks_path: str, length: int = SEQUENCE_TOKENS, weight
         F.substring("ids", (p["start"] * ID_BYTES + 1).cast("int"), (p["length"] * ID_BYTES).cast("int")).alias("ids"),
         p["sequence_id"].alias("sequence_id"), p["offset"].alias("offset"),
     ))
-    return tokens.join(found, "row").select("id", "source", F.col("tokens").alias("doc_tokens"), F.explode(parts).alias("p")).select(
+    # Hashing the pieces spares sorting the documents' ids.
+    return tokens.join(found.hint("shuffle_hash"), "row").select("id", "source", F.col("tokens").alias("doc_tokens"), F.explode(parts).alias("p")).select(
         "id", "source", "p.start", "p.ids", "doc_tokens", "p.sequence_id", "p.offset")
 
 
