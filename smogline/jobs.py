@@ -378,25 +378,27 @@ def _registry(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
 
 
 def daily_extract(spark: SparkSession, tables_dir: str, transport: Transport = http_transport,
-                  run_time: dt.datetime | None = None) -> DataFrame:
+                  run_time: dt.datetime | None = None, landing_dir: str | None = None) -> DataFrame:
     """Yesterday's daily blocks, fetched for every active location and landed."""
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
-    return extract.daily_extract(*_registry(spark, tables_dir), run_time, work_folder(spark, "landing"), transport)
+    return extract.daily_extract(*_registry(spark, tables_dir), run_time, landing_dir or work_folder(spark, "landing"), transport)
 
 
 def history_backfill(spark: SparkSession, tables_dir: str, transport: Transport = http_transport,
-                     run_time: dt.datetime | None = None) -> DataFrame:
+                     run_time: dt.datetime | None = None, landing_dir: str | None = None) -> DataFrame:
     """The whole history, fetched in chunks for every active location and landed."""
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
-    return extract.history_backfill(*_registry(spark, tables_dir), run_time, work_folder(spark, "landing"), transport)
+    return extract.history_backfill(*_registry(spark, tables_dir), run_time, landing_dir or work_folder(spark, "landing"), transport)
 
 
 def daily_etl(spark: SparkSession, tables_dir: str, transport: Transport = http_transport,
-              run_time: dt.datetime | None = None) -> DataFrame:
-    """Current readings fetched, turned into the snapshot and appended to a copy
-    of the warehouse table; returns the status row."""
-    return etl.daily_etl(spark, *_registry(spark, tables_dir), _warehouse_copy(spark, tables_dir),
-                         work_folder(spark, "landing"), work_folder(spark, "clean"), run_time, transport)
+              run_time: dt.datetime | None = None, table: str | None = None, landing_dir: str | None = None,
+              clean_dir: str | None = None) -> DataFrame:
+    """Current readings fetched, turned into the snapshot and appended to the
+    warehouse ``table``, by default a copy of the logged snapshots; returns the
+    status row."""
+    return etl.daily_etl(spark, *_registry(spark, tables_dir), table or _warehouse_copy(spark, tables_dir),
+                         landing_dir or work_folder(spark, "landing"), clean_dir or work_folder(spark, "clean"), run_time, transport)
 
 
 # Landing and warehouse -------------------------------------------------------
@@ -509,13 +511,13 @@ def damaged_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.where("lost_from IS NOT NULL").select("file_name", "lost_from")
 
 
-def etl_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
+def etl_entry(spark: SparkSession, tables_dir: str, table: str | None = None, clean_dir: str | None = None) -> DataFrame:
     """The daily entry point on landed data: snapshot, clean files, read
     back, append to the warehouse; one status row."""
     from smogline.plans.etl import run_etl
 
-    table = _warehouse_copy(spark, tables_dir)
-    return run_etl(spark, _landed(spark, tables_dir), table, work_folder(spark, "clean"), _now_stamp())
+    table = table or _warehouse_copy(spark, tables_dir)
+    return run_etl(spark, _landed(spark, tables_dir), table, clean_dir or work_folder(spark, "clean"), _now_stamp())
 
 
 # Extract planning -----------------------------------------------------------
