@@ -8,8 +8,8 @@ all sizes are thus taken evenly.  Large documents are drawn first and the
 others adjusted to what is left, which keeps the words taken near the target.
 
 The offset and the order derive from a seed and the ids, so a rerun gives the
-same mix.  Null texts have size 0; null sources form one source.  The targets
-are computed on the driver from one row per source.
+same mix.  Null texts have size 0; null sources form one source; repeated rows are
+mixed as documents of their own; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -18,32 +18,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from smogline.llm.common import corpus_table, stored, words_of
+from smogline.llm.common import broadcast_if_small, corpus_table, stored, words_of
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 # Documents of one source and size are ranked in this many slices of their hash;
 # the ranks are the same for any number.
 SLICES = 1024
+# Sources (one narrow row each) whose targets may be broadcast.
+BROADCAST_ROWS = 100_000
 # Documents above this share of their source's target count as large.
 LARGE_SHARE = 0.02
 
 
-def targets(sizes: list[int], weights: list[float], max_repeats: int = MAX_REPEATS) -> list[float]:
-    """Words to take from each source, in proportion to the weights.
+def targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """``sources`` (``source``, ``source_size``) with ``target``, the words to
+    take from each.
 
-    A target above ``max_repeats`` times its source stops there, and what is
-    left is shared among the others until none is above."""
-    total, found = sum(sizes), {}
+    Sources in order of code points, null last, take the ``weights`` in turn and
+    share all words in proportion to them.  A target above ``max_repeats`` times
+    its source stops there, and the excess is shared among the others until none
+    is above.  Each round of this is one aggregation, so there may be any number
+    of sources."""
+    # Sorted parts are numbered within themselves, after the sources of earlier parts.
+    parts = stored(
+        sources.select("source", "source_size").repartitionByRange(F.col("source").asc_nulls_last())
+        .withColumn("part", F.spark_partition_id()), "mix-sources",
+    )
+    before = parts.groupBy("part").agg(F.count("*").alias("n")).select(
+        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy("part").orderBy(F.col("source").asc_nulls_last())) - 1
+    turn = F.pmod(place, F.lit(len(weights))).cast("int") + 1
+    weighed = stored(parts.join(before, "part").select(
+        "source", "source_size", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn).alias("weight")), "mix-weights")
+    limit = F.col("source_size") * max_repeats
+    all_words, shares = weighed.agg(F.sum("source_size"), F.sum("weight")).first()
+    left, at_limit = all_words, 0
     while True:
-        open_ones = [i for i in range(len(sizes)) if i not in found]
-        left = total - sum(found.values())
-        shares = sum(weights[i] for i in open_ones)
-        above = [i for i in open_ones if left * weights[i] / shares > max_repeats * sizes[i]]
-        if not above:
-            found.update({i: left * weights[i] / shares for i in open_ones})
-            return [float(found[i]) for i in range(len(sizes))]
-        found.update({i: max_repeats * sizes[i] for i in above})
+        target = F.lit(float(left or 0)) * F.col("weight") / F.lit(shares or 1.0)
+        above = target > limit
+        n, limited, open_shares = weighed.agg(
+            F.count_if(above), F.sum(F.when(above, limit)), F.sum(F.when(~above, F.col("weight")))
+        ).first()
+        if n <= at_limit:
+            return weighed.select("source", "source_size", F.least(target, limit.cast("double")).alias("target"))
+        at_limit, left, shares = n, all_words - limited, open_shares
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 42) -> DataFrame:
@@ -55,18 +74,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int
     sized = stored(
         docs.select("id", F.xxhash64("text").alias("text_hash"), "source",
                     F.size(words_of(F.col("text"))).cast("long").alias("size"))
-        .withColumn("tie", F.xxhash64(F.lit(seed), "id", "text_hash")),
+        .withColumn("tie", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "text_hash"), 1)),
         "mix-sizes",
-    ).withColumn("slice", F.pmod(F.shiftrightunsigned("tie", 54), F.lit(SLICES)).cast("int"))
+    ).withColumn("slice", F.shiftright(F.shiftright("tie", 32) * SLICES, 31).cast("int"))
     cells = stored(sized.groupBy("source", "size", "slice").agg(F.count("*").alias("n")), "mix-cells")
-    sources = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")).collect()
-    sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    aims = targets([r["source_size"] for r in sources], [weights[i % len(weights)] for i in range(len(sources))],
-                   max_repeats)
-    plan = docs.sparkSession.createDataFrame(
-        [(r["source"], r["source_size"], aim) for r, aim in zip(sources, aims)],
-        "plan_source string, source_size long, target double",
-    )
+    sources = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
+    plan = stored(targets(sources, weights, max_repeats).withColumnRenamed("source", "plan_source"), "mix-targets")
     # Rank of a document in its source = smaller sizes + earlier slices + rank in the slice.
     by_size = cells.groupBy("source", "size").agg(F.sum("n").alias("n")).withColumn(
         "smaller", F.sum("n").over(Window.partitionBy("source").orderBy("size")) - F.col("n")
@@ -83,7 +96,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int
     ranked = sized.withColumn("in_slice", in_slice).join(
         before, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")) & (F.col("slice") == F.col("l"))
     ).withColumn("rank", F.col("before") + F.col("in_slice"))
-    placed = ranked.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("plan_source"))).select(
+    placed = ranked.join(broadcast_if_small(plan, BROADCAST_ROWS), F.col("source").eqNullSafe(F.col("plan_source"))).select(
         "id", "text_hash", "source", "size", "rank", "source_size", "target",
         (F.col("size") > LARGE_SHARE * F.col("target")).alias("large"),
     )
