@@ -42,8 +42,9 @@ ID_BYTES = 4
 # Queues are ordered by a hash of 64 bits and summed in blocks of this width.
 BLOCK = 1 << 50
 
-# How texts are split before byte pairs are merged.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How texts are split before byte pairs are merged: words, English contractions,
+# numbers, other characters, white space.  The most frequent case comes first.
+SPLIT = r""" ?\p{L}+|'(?:[sdmt]|ll|ve|re)| ?(?:\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
@@ -140,7 +141,8 @@ def pack(docs: DataFrame, ranks_path: str, length: int = SEQUENCE_TOKENS, weight
         F.substring("ids", (p["start"] * ID_BYTES + 1).cast("int"), (p["length"] * ID_BYTES).cast("int")).alias("ids"),
         p["sequence_id"].alias("sequence_id"), p["offset"].alias("offset"),
     ))
-    return tokens.join(found, "row").select("id", "source", F.col("tokens").alias("doc_tokens"), F.explode(parts).alias("p")).select(
+    # Hashing the pieces spares sorting the documents' ids.
+    return tokens.join(found.hint("shuffle_hash"), "row").select("id", "source", F.col("tokens").alias("doc_tokens"), F.explode(parts).alias("p")).select(
         "id", "source", "p.start", "p.ids", "doc_tokens", "p.sequence_id", "p.offset")
 
 
