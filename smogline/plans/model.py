@@ -1,10 +1,12 @@
 """Learning a location's daily fine particulate level from the day's weather.
 
-A linear model over the daily history: weather of the day (maximum and
-minimum temperature, precipitation), the season (month as sine and cosine)
-and the location (one-hot), trained with Spark ML on a deterministic split of
-the days, so that held-out accuracy can be measured on days the model never
-saw.  Training is distributed; no rows pass through Spark's driver.
+A linear model over the daily history: how far a day's level is from the
+location's usual one follows from how far its weather (maximum and minimum
+temperature, precipitation) and season (month as sine and cosine) are from the
+usual.  This gives the same model as one constant per location, but it stays
+small for any number of locations.  It is trained with Spark ML on a
+deterministic split of the days, so that held-out accuracy can be measured on
+days the model never saw.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogline.session import shared_dir
+
 FEATURES = ["temp_max", "temp_min", "precipitation", "season_sin", "season_cos"]
 
 
@@ -33,7 +37,6 @@ def model_rows(history: DataFrame, held_out_share: float = 0.2) -> DataFrame:
         "precipitation",
         F.sin(month * F.lit(2 * math.pi / 12)).alias("season_sin"),
         F.cos(month * F.lit(2 * math.pi / 12)).alias("season_cos"),
-        F.col("location_id").cast("string").alias("location_key"),
     )
     bucket = F.pmod(F.xxhash64("location_id", "date"), F.lit(1000))
     return rows.withColumn("held_out", bucket < F.lit(int(held_out_share * 1000)))
@@ -41,22 +44,30 @@ def model_rows(history: DataFrame, held_out_share: float = 0.2) -> DataFrame:
 
 def pm25_weather_model(history: DataFrame, held_out_share: float = 0.2) -> DataFrame:
     """Predictions for every usable day of the daily history from a model
-    trained on the days not held out.
+    trained on the days not held out.  A location without training days counts as
+    an average one; without any training day there are no predictions.
 
     Columns: location_id, date, pm2_5, prediction, held_out."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    rows = model_rows(history, held_out_share)
-    indexer = StringIndexer(inputCol="location_key", outputCol="location_index", handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=["location_index"], outputCols=["location_vec"], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=FEATURES + ["location_vec"], outputCol="features")
-    regression = LinearRegression(featuresCol="features", labelCol="pm2_5", regParam=0.01, elasticNetParam=0.0)
-    estimator = Pipeline(stages=[indexer, encoder, assembler, regression])
-    fitted = estimator.fit(rows.where(~F.col("held_out")))
-    scored = fitted.transform(rows)
-    return scored.select("location_id", "date", "pm2_5", "prediction", "held_out")
+    shared_dir(history.sparkSession)
+    columns = ["location_id", "date", "pm2_5", "prediction", "held_out"]
+    # Kept, as training and scoring read the rows several times.
+    rows = model_rows(history, held_out_share).checkpoint()
+    training = rows.where(~F.col("held_out"))
+    means = [F.avg(c).alias(f"usual_{c}") for c in ["pm2_5", *FEATURES]]
+    overall = training.agg(*means).first().asDict()
+    if overall["usual_pm2_5"] is None:
+        return rows.withColumn("prediction", F.lit(None).cast("double")).select(columns)
+    rows = rows.join(training.groupBy("location_id").agg(*means), "location_id", "left").fillna(overall)
+    compared = rows.select("location_id", "date", "pm2_5", "held_out", "usual_pm2_5", *[
+        (F.col(c) - F.col(f"usual_{c}")).alias(f"{c}_change") for c in ["pm2_5", *FEATURES]])
+    assembler = VectorAssembler(inputCols=[f"{c}_change" for c in FEATURES], outputCol="features")
+    regression = LinearRegression(featuresCol="features", labelCol="pm2_5_change", predictionCol="change", regParam=0.01)
+    fitted = Pipeline(stages=[assembler, regression]).fit(compared.where(~F.col("held_out")))
+    return fitted.transform(compared).withColumn("prediction", F.col("usual_pm2_5") + F.col("change")).select(columns)
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
