@@ -143,10 +143,12 @@ def read_parts(spark: SparkSession, table_path: str) -> DataFrame:
     return older.unionByName(newer).drop(PART)
 
 
-def upsert_parts(spark: SparkSession, batch: DataFrame, table_path: str, keys: list[str], day: Column) -> None:
+def upsert_parts(spark: SparkSession, batch: DataFrame, table_path: str, keys: list[str], day: Column,
+                 gather: bool = False) -> None:
     """Merge a batch as ``upsert`` does into a table kept in parts by ``day``,
     which must follow from the keys; an absent table is created.  Parts of days
-    that the batch lacks are neither read nor written."""
+    that the batch lacks are neither read nor written.  ``gather`` writes each
+    part from one task, for many small parts: else every task adds a file to each."""
     finish_rewrite(spark, table_path)
     rows = batch.withColumn(PART, F.coalesce(day, F.lit(NO_DAY))).persist()
     try:
@@ -156,7 +158,8 @@ def upsert_parts(spark: SparkSession, batch: DataFrame, table_path: str, keys: l
             rows.limit(0).drop(PART).write.parquet(f"{table_path}/{PART}={NO_DAY}")
         if days:
             old = spark.read.parquet(table_path).where(F.col(PART).isin(days))
-            _replace(spark, merged_rows(old, rows, keys, rows.schema), table_path)
+            merged = merged_rows(old, rows, keys, rows.schema)
+            _replace(spark, merged.repartition(PART) if gather else merged, table_path)
     finally:
         rows.unpersist()
 
