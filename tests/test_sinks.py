@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smogline.functions.records import json_record
 from smogline.plans.etl import run_etl
 from smogline.sources import clean_files, warehouse
-from smogline.sources.landing import land, read_landing
+from smogline.sources.landing import land, read_landing, rows_to_land
 from tests.helpers import landed
 
 
@@ -51,6 +51,17 @@ def test_a_run_lands_in_one_file_unless_it_is_large(spark, scratch):
     assert read_landing(spark, scratch).count() == 400
 
 
+def test_fetched_bodies_move_once(spark):
+    batch = landed(spark, [{"location_id": i, "body": "{}"} for i in range(3)])
+
+    def shuffles(rows):
+        return rows._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+    assert shuffles(rows_to_land(batch, fetched=True)) == 1
+    assert shuffles(rows_to_land(batch)) == 2
+    assert rows_to_land(batch, fetched=True).count() == 3
+
+
 def test_clean_records_write_every_column(spark, scratch):
     rows = spark.createDataFrame(
         [(1, dt.datetime(2025, 11, 6, 10, 0), 12.123456789012345, None, float("nan"), 21)],
