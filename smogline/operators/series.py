@@ -67,7 +67,7 @@ def explode_series(
     arrays = [b["time"].alias("time_text")]
     for v, name in zip(variables, names):
         arrays.append(F.coalesce(b[v], F.array().cast(T.ArrayType(T.DoubleType()))).alias(name))
-    staged = blocks.select(*keep, F.size(b["time"]).alias("_n"), F.arrays_zip(*arrays).alias("_z"))
+    staged = blocks.select(*keep, F.coalesce(F.size(b["time"]), F.lit(0)).alias("_n"), F.arrays_zip(*arrays).alias("_z"))
     # The outer form keeps the optimizer from inferring a non-empty filter,
     # which would copy the block's checks below this projection; the position
     # filter drops the null row it emits for an empty series.

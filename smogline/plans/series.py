@@ -102,16 +102,18 @@ def refresh_summaries(spark: SparkSession, landed: DataFrame, table: str) -> Dat
     """Bring the stored summaries up to date; returns the days that were rebuilt.
     Only chunks that cover a day with new responses are parsed."""
     covered = _covered_days(landed)
-    if path_exists(spark, table):
+    source = of_source(landed, "air_history").where("start_date <= end_date")
+    new = not path_exists(spark, table)
+    if not new:
         known = warehouse.read_parts(spark, table).select("location_id", "day", "latest_run", "chunks").distinct()
         covered = covered.join(known, covered.columns, "left_anti")
     stale = covered.checkpoint()
-    near = F.sequence(F.date_sub("start_date", 1), F.date_add("end_date", 1), F.expr("INTERVAL '1' DAY"))
-    chunk = ["location_id", "run_stamp", "start_date"]
-    source = of_source(landed, "air_history")
-    needed = source.where("start_date <= end_date").select(*chunk, F.explode(near).alias("day")).join(
-        stale, ["location_id", "day"], "left_semi").select(*chunk).distinct()
-    sums = summarised(hourly_latest_per_hour(source.join(needed, chunk, "left_semi")))
+    if not new:
+        near = F.sequence(F.date_sub("start_date", 1), F.date_add("end_date", 1), F.expr("INTERVAL '1' DAY"))
+        chunk = ["location_id", "run_stamp", "start_date"]
+        needed = source.select(*chunk, F.explode(near).alias("day")).join(stale, ["location_id", "day"], "left_semi").select(*chunk).distinct()
+        source = source.join(needed, chunk, "left_semi")
+    sums = summarised(hourly_latest_per_hour(source))
     # A day without values keeps a row, so that it is not taken for new next time.
     rows = stale.join(sums, ["location_id", "day"], "left")
     warehouse.upsert_parts(spark, rows, table, ["location_id", "day"], F.trunc("day", "month"))

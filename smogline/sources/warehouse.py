@@ -138,11 +138,25 @@ def read_parts(spark: SparkSession, table_path: str) -> DataFrame:
     if not _unfinished(spark, table_path):
         return spark.read.parquet(table_path).drop(PART)
     newer = spark.read.parquet(_next_version(table_path))
+    if not path_exists(spark, table_path):
+        return newer.drop(PART)
     table = spark.read.schema(newer.schema).parquet(table_path)
     older = table.join(newer.select(PART).distinct(), PART, "left_anti")
     return older.unionByName(newer).drop(PART)
 
 
+def _create_parts(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
+    """Write the first rows of a table kept in parts.  They are written once, beside
+    the table, and the complete folder then gets the table's name."""
+    folder = _next_version(table_path)
+    rows.write.mode("overwrite").partitionBy(PART).parquet(folder)
+    # An empty part gives an empty table its columns.
+    rows.limit(0).drop(PART).write.mode("append").parquet(f"{folder}/{PART}={NO_DAY}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if not path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(path(folder), path(table_path)):
+        _copy_next_version(spark, table_path)
+
+
 def upsert_parts(spark: SparkSession, batch: DataFrame, table_path: str, keys: list[str], day: Column,
                  gather: bool = False) -> None:
     """Merge a batch as ``upsert`` does into a table kept in parts by ``day``,
@@ -150,12 +164,13 @@ def upsert_parts(spark: SparkSession, batch: DataFrame, table_path: str, keys: l
     that the batch lacks are neither read nor written.  ``gather`` writes each
     part from one task, for many small parts: else every task adds a file to each."""
     finish_rewrite(spark, table_path)
-    rows = batch.withColumn(PART, F.coalesce(day, F.lit(NO_DAY))).persist()
+    rows = batch.withColumn(PART, F.coalesce(day, F.lit(NO_DAY)))
+    if not path_exists(spark, table_path):
+        _create_parts(spark, rows.repartition(PART) if gather else rows, table_path)
+        return
+    rows = rows.persist()
     try:
         days = [r[PART] for r in rows.select(PART).distinct().collect()]
-        if not path_exists(spark, table_path):
-            # An empty part gives an empty table its columns.
-            rows.limit(0).drop(PART).write.parquet(f"{table_path}/{PART}={NO_DAY}")
         if days:
             old = spark.read.parquet(table_path).where(F.col(PART).isin(days))
             merged = merged_rows(old, rows, keys, rows.schema)
