@@ -32,8 +32,9 @@ SHIFT_DAYS, MIN_SHARE, MIN_ERRORS = 28, 0.3, 8.0
 def observed_hours(hourly: DataFrame) -> DataFrame:
     """Mean valid value of each pollutant per location and clock hour."""
     hour = F.date_trunc("hour", F.col("time")).cast("timestamp_ntz")
-    return hourly.where(F.col("time").isNotNull()).groupBy("location_id", hour.alias("time")).agg(
-        *[F.avg(valid(F.col(v))).alias(v) for v in AIR_VARIABLES])
+    # With the day as a key, rows that already lie together by day need not move.
+    return hourly.where(F.col("time").isNotNull()).groupBy("location_id", times.day_of(F.col("time")).alias("_day"), hour.alias("_hour")).agg(
+        *[F.avg(valid(F.col(v))).alias(v) for v in AIR_VARIABLES]).select("location_id", F.col("_hour").alias("time"), *AIR_VARIABLES)
 
 
 def fill_hourly_gaps(observed: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:
@@ -41,13 +42,15 @@ def fill_hourly_gaps(observed: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) ->
     at most ``max_gap_hours`` get the mean of its observed values at the same hour
     one and two weeks earlier and later; ``filled`` names these pollutants."""
     hour = F.expr("INTERVAL '1' HOUR")
-    span = observed.groupBy("location_id").agg(F.min("time").alias("first"), F.max("time").alias("last"))
-    grid = span.select("location_id", F.explode(F.sequence("first", "last", hour)).alias("time"))
     at = Window.partitionBy("location_id").orderBy("time")
     # Both look back in their own order, as a frame that only grows is cheap.
     before, after = (Window.partitionBy("location_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
                      for order in (F.col("time"), F.col("time").desc()))
-    rows = grid.join(observed, ["location_id", "time"], "left").withColumn("no", F.row_number().over(at))
+    # Each observed hour brings the missing ones up to the next, so the series moves once.
+    until = F.coalesce(F.lead("time").over(at) - hour, F.col("time"))
+    grid = observed.withColumn("_until", until).withColumn("_at", F.explode(F.sequence("time", "_until", hour)))
+    rows = grid.select("location_id", F.col("_at").alias("time"), *[
+        F.when(F.col("_at") == F.col("time"), F.col(v)).alias(v) for v in AIR_VARIABLES]).withColumn("no", F.row_number().over(at))
     rows = rows.withColumn("hours", F.count(F.lit(1)).over(Window.partitionBy("location_id")))
 
     def filling(name: str) -> Column:
