@@ -42,7 +42,7 @@ def _run(locations: DataFrame, feeds: DataFrame, range_kind: str, run_time: dt.d
          landing_dir: str, transport: Transport, sources: list[str] | None = None) -> DataFrame:
     spark = locations.sparkSession
     plan = request_plan(locations, feeds, range_kind, run_time, sources)
-    land(fetch(plan, transport), landing_dir, fetched=True)
+    land(fetch(plan, transport), landing_dir, fetched=True, gather=range_kind != "history")
     stamp = format_run_stamp(run_time)
     kinds = feeds.where(F.col("range_kind") == range_kind).select("source")
     if sources is not None:
@@ -139,7 +139,7 @@ def backfill_until_complete(locations: DataFrame, feeds: DataFrame, run_time: dt
             when += dt.timedelta(minutes=1)
         last_stamp = format_run_stamp(when)
         batch = plan.join(todo, on=CHUNK, how="left_semi").withColumn("run_stamp", F.lit(last_stamp))
-        land(fetch(batch, transport), landing_dir, fetched=True)
+        land(fetch(batch, transport), landing_dir, fetched=True, gather=False)
         refused = read_landing(spark, landing_dir).where(
             (F.col("run_stamp") == last_stamp) & F.col("status").between(400, 499)
             & ~F.col("status").isin(TRANSIENT_CLIENT_ERRORS)

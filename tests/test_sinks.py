@@ -60,6 +60,7 @@ def test_fetched_bodies_move_once(spark):
     assert shuffles(rows_to_land(batch, fetched=True)) == 1
     assert shuffles(rows_to_land(batch)) == 2
     assert rows_to_land(batch, fetched=True).count() == 3
+    assert shuffles(rows_to_land(batch, fetched=True, gather=False)) == 0
 
 
 def test_clean_records_write_every_column(spark, scratch):
