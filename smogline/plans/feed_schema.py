@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +33,9 @@ def fields_of(body: str) -> list[dict[str, str]]:
     return [{"path": path, "type": kind} for path, kind in sorted(found)]
 
 
-@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("type", T.StringType())])))
-def _fields(bodies: pd.Series) -> pd.Series:
-    return bodies.map(fields_of)
+# Arrow would hand over thousands of bodies at once, and a body can be large.
+_fields = F.udf(fields_of, T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("type", T.StringType())])),
+                useArrow=False)
 
 
 def feed_schema(landed: DataFrame) -> DataFrame:
