@@ -41,6 +41,10 @@ def test_snapshot_from_response_files(spark, tmp_path):
     assert "content" not in names_only._jdf.queryExecution().executedPlan().toString()
     only_air = landed_from_files(spark, str(tmp_path), 7, source="air_current")
     assert only_air.count() == 2
+    both = landed_from_files(spark, str(tmp_path), 7, source=["air_current", "weather_current"])
+    assert both.count() == 3
+    # One relation, so the folder is listed once for both.
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("Relation ") == 1
     with pytest.raises(FileNotFoundError):
         landed_from_files(spark, str(tmp_path), 7, source="air")
 
