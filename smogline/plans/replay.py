@@ -41,6 +41,9 @@ def replay_runs(landed: DataFrame, table: str, clean_dir: str) -> None:
     """Write the clean files of every run that the table lacks below ``clean_dir``,
     one folder per run, and load these runs into the table."""
     rows = lacking_batches(runs_with_weather(landed), table, "run_stamp").checkpoint()
-    (for_clean_output(rows).repartition("run_stamp").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Files take the time here, not bytes: with a fixed number, small partitions are
+    # not put together, and all cores write files.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (for_clean_output(rows).repartition(tasks, "run_stamp").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_stamp").options(**JSON_OPTIONS).json(clean_dir))
     load_batches(rows, table, "run_stamp")
