@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,25 @@ def test_a_run_lands_in_one_file_unless_it_is_large(spark, scratch):
     assert read_landing(spark, scratch).count() == 400
 
 
+@pytest.mark.parametrize("read", [read_landing])
+def test_tasks_share_the_folders_to_list(spark, tmp_path, read):
+    land(landed(spark, [{"run_stamp": "run 0"}]), str(tmp_path))
+    (first,) = tmp_path.glob("source=*/run_stamp=*")
+    runs = 450
+    for i in range(1, runs):
+        shutil.copytree(first, first.with_name(f"run_stamp=run {i}"))
+    sc = spark.sparkContext
+    sc.setJobGroup(group := str(tmp_path), "list the runs")
+    try:
+        rows = read(spark, str(tmp_path))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) < runs
+    assert rows.select("run_stamp").distinct().count() == runs
+
+
 def test_fetched_bodies_move_once(spark):
     batch = landed(spark, [{"location_id": i, "body": "{}"} for i in range(3)])
 
