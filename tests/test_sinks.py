@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smogline.functions.records import json_record
 from smogline.plans.etl import run_etl
-from smogline.sources import clean_files, warehouse
+from smogline.sources import clean_files, compaction, warehouse
 from smogline.sources.landing import land, read_landing, rows_to_land
 from tests.helpers import landed
 
@@ -52,7 +52,7 @@ def test_a_run_lands_in_one_file_unless_it_is_large(spark, scratch):
     assert read_landing(spark, scratch).count() == 400
 
 
-@pytest.mark.parametrize("read", [read_landing])
+@pytest.mark.parametrize("read", [read_landing, compaction.read_landing])
 def test_tasks_share_the_folders_to_list(spark, tmp_path, read):
     land(landed(spark, [{"run_stamp": "run 0"}]), str(tmp_path))
     (first,) = tmp_path.glob("source=*/run_stamp=*")
