@@ -69,6 +69,19 @@ def test_jobs_read_a_folder_of_files_per_location(spark, tmp_path):
         jobs.snapshot_from_files(spark, str(tmp_path)).collect()
 
 
+def test_snapshot_job_opens_only_the_latest_files(spark, tmp_path):
+    # Made-up responses; the older one has a wrong checksum, so that opening it fails.
+    folder = tmp_path / "location_id=7"
+    folder.mkdir()
+    for name, body in (("air_current", air_current("2025-11-06T09:00", pm10=2.0)), ("weather_current", weather_current("2025-11-06T09:00"))):
+        write(folder, f"{name}_2025-11-06_09-12.json", json.dumps(body))
+        write(folder, f"{name}_2025-11-05_09-12.json", json.dumps(body))
+        (folder / f".{name}_2025-11-05_09-12.json.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + bytes(4))
+    with pytest.raises(Exception, match="(?i)checksum"):
+        landed_from_files(spark, str(tmp_path), source="air_current").collect()
+    assert [r["pm10"] for r in jobs.snapshot_from_files(spark, str(tmp_path)).collect()] == [2.0]
+
+
 def test_history_job_keeps_all_chunks_of_the_latest_run(spark, tmp_path):
     def chunk(day, run, value):
         folder = tmp_path / "location_id=7" / f"start_date={day}"
